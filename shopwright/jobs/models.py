@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.plans import analytics, audits, marts, reports, staging
+from shopwright.plans import analytics, approx, audits, marts, publish, reports, staging
+from shopwright.session import run_dir
 from shopwright.sources.tables import SourceTables
 
 
@@ -184,3 +185,28 @@ def duplicate_emails(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return audits.scan_order_lines(SourceTables(spark, root).order_lines)
+
+
+# approximations
+def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_month(SourceTables(spark, root).shop_orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_sales(SourceTables(spark, root)))
+
+
+def approx_top_products_by_lines(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products_by_lines(SourceTables(spark, root).order_lines, k=20)
+
+
+# stored models
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the six staging views and store the three marts; row count per mart."""
+    t = SourceTables(spark, root)
+    return publish.build_marts(t, run_dir(spark, "marts"))
+
+
+def partitioned_sales_export(spark: SparkSession, root: str) -> DataFrame:
+    """Store the sales mart partitioned by order month; row count per written partition."""
+    return publish.partitioned_sales_export(_sales(SourceTables(spark, root)), run_dir(spark, "sales_by_month"))
