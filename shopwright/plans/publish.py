@@ -74,3 +74,15 @@ def partitioned_sales_export(sales: DataFrame, out: str) -> DataFrame:
     overwrite_partitions(with_month, out, ("month_start",), ("order_date", "order_id"))
     stored = with_month.sparkSession.read.parquet(out)
     return stored.groupBy("month_start").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
+
+BUILD_MARTS_SQL = f"""
+SELECT 'mart_customers' AS mart, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({marts.MART_CUSTOMERS_SQL}) c
+UNION ALL SELECT 'mart_products', CAST(COUNT(*) AS BIGINT) FROM ({marts.MART_PRODUCTS_SQL}) p
+UNION ALL SELECT 'mart_sales', CAST(COUNT(*) AS BIGINT) FROM ({marts.MART_SALES_SQL}) s
+"""
+
+PARTITIONED_SALES_EXPORT_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, CAST(COUNT(*) AS BIGINT) AS row_count
+FROM ({marts.MART_SALES_SQL}) s GROUP BY 1
+"""

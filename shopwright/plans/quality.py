@@ -164,3 +164,8 @@ UNION ALL
 SELECT 'shop_orders', (SELECT CAST(COUNT(*) AS BIGINT) FROM shop_orders),
        (SELECT CAST(COUNT(*) AS BIGINT) FROM shop_orders)
 """
+
+DENSE_LINE_NUMBERS_SQL = """
+SELECT line_id, order_id, CAST(ROW_NUMBER() OVER (ORDER BY order_id, line_id) AS BIGINT) AS new_id
+FROM (SELECT DISTINCT * FROM order_lines)
+"""

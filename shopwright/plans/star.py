@@ -354,3 +354,215 @@ def reconcile_mart_and_star(sales: DataFrame, fact: DataFrame) -> DataFrame:
             "difference"
         ),
     )
+
+
+DIM_DATE_SQL = """
+WITH b AS (SELECT MIN(CAST(ordered_at AS DATE)) AS lo, MAX(CAST(ordered_at AS DATE)) AS hi
+           FROM shop_orders WHERE ordered_at IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS full_date FROM b)
+SELECT CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INTEGER) AS date_key,
+       full_date, CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(month(full_date) AS INTEGER) AS month, strftime(full_date, '%B') AS month_name,
+       CAST(day(full_date) AS INTEGER) AS day, strftime(full_date, '%A') AS day_of_week_name
+FROM d
+"""
+
+DIM_CUSTOMER_SCD1_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY user_id) AS BIGINT) AS customer_key, user_id AS original_user_id,
+       CASE WHEN last_name IS NULL THEN first_name ELSE first_name || ' ' || last_name END AS full_name,
+       email, dni, CAST(registered_at AS DATE) AS registration_date
+FROM shoppers
+UNION ALL
+SELECT -1, -1, 'Unknown', 'Unknown', 'Unknown', NULL
+"""
+
+_PRODUCT_VERSIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT product_id, snapshot_date, name, description, price, category_id FROM product_snapshots
+  UNION
+  SELECT product_id, DATE '2025-01-01', name, description, price, category_id FROM products),
+n AS (
+  SELECT r.product_id AS original_product_id, r.snapshot_date, r.name AS product_name,
+         r.description AS product_description, COALESCE(c.name, 'Unknown') AS category_name, r.price
+  FROM r LEFT JOIN categories c ON r.category_id = c.category_id),
+w AS (
+  SELECT *, ROW_NUMBER() OVER w1 AS rn, LAG(product_name) OVER w1 AS p1, LAG(product_description) OVER w1 AS p2,
+         LAG(category_name) OVER w1 AS p3, LAG(price) OVER w1 AS p4
+  FROM n WINDOW w1 AS (PARTITION BY original_product_id ORDER BY snapshot_date)),
+ch AS (
+  SELECT * FROM w WHERE rn = 1 OR product_name IS DISTINCT FROM p1 OR product_description IS DISTINCT FROM p2
+         OR category_name IS DISTINCT FROM p3 OR price IS DISTINCT FROM p4),
+v AS (
+  SELECT original_product_id, product_name, product_description, category_name, price,
+         CASE WHEN rn = 1 THEN DATE '1900-01-01' ELSE snapshot_date END AS start_date,
+         LEAD(snapshot_date) OVER (PARTITION BY original_product_id ORDER BY snapshot_date) AS end_date
+  FROM ch)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY original_product_id, start_date) AS BIGINT) AS product_key,
+       original_product_id, product_name, product_description, category_name, price,
+       end_date IS NULL AS is_current, start_date, end_date
+FROM v
+UNION ALL
+SELECT -1, -1, 'Unknown', NULL, 'Unknown', CAST(0 AS DECIMAL(10,2)), true, DATE '1900-01-01', NULL
+"""
+
+_GEOGRAPHY_VERSIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT address_id, snapshot_date, user_id, street, city, province, postal_code, country
+  FROM address_snapshots
+  UNION
+  SELECT address_id, DATE '2025-01-01', user_id, street, city, province, postal_code, country
+  FROM shipping_addresses),
+n AS (
+  SELECT r.address_id AS original_address_id, r.snapshot_date, r.user_id AS original_user_id,
+         r.street AS full_address, r.city, COALESCE(g.province, r.province, 'Unknown') AS province,
+         r.country, r.postal_code
+  FROM r LEFT JOIN city_provinces g ON r.city = g.city),
+w AS (
+  SELECT *, ROW_NUMBER() OVER w1 AS rn, LAG(full_address) OVER w1 AS p1, LAG(city) OVER w1 AS p2,
+         LAG(province) OVER w1 AS p3, LAG(country) OVER w1 AS p4, LAG(postal_code) OVER w1 AS p5
+  FROM n WINDOW w1 AS (PARTITION BY original_address_id ORDER BY snapshot_date)),
+ch AS (
+  SELECT * FROM w WHERE rn = 1 OR full_address IS DISTINCT FROM p1 OR city IS DISTINCT FROM p2
+         OR province IS DISTINCT FROM p3 OR country IS DISTINCT FROM p4 OR postal_code IS DISTINCT FROM p5),
+v AS (
+  SELECT original_address_id, original_user_id, full_address, city, province, country, postal_code,
+         CASE WHEN rn = 1 THEN DATE '1900-01-01' ELSE snapshot_date END AS start_date,
+         LEAD(snapshot_date) OVER (PARTITION BY original_address_id ORDER BY snapshot_date) AS end_date
+  FROM ch)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY original_address_id, start_date) AS BIGINT) AS geography_key,
+       original_address_id, original_user_id, full_address, city, province, country, postal_code,
+       end_date IS NULL AS is_current, start_date, end_date
+FROM v
+UNION ALL
+SELECT -1, -1, -1, 'Unknown', 'Unknown', 'Unknown', 'Unknown', NULL, true, DATE '1900-01-01', NULL
+"""
+
+DIM_PRODUCT_SCD2_SQL = _PRODUCT_VERSIONS_SQL
+DIM_GEOGRAPHY_SCD2_SQL = _GEOGRAPHY_VERSIONS_SQL
+
+POINT_IN_TIME_PRODUCT_PRICE_SQL = f"""
+WITH dp AS ({_PRODUCT_VERSIONS_SQL}),
+s AS (SELECT l.line_id, l.order_id, l.product_id, CAST(o.ordered_at AS DATE) AS order_date
+      FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id)
+SELECT s.line_id, s.order_id, s.product_id, s.order_date, COALESCE(p.product_key, -1) AS product_key,
+       p.start_date AS version_start, p.price AS version_price
+FROM s LEFT JOIN dp p ON p.original_product_id = s.product_id AND p.product_key <> -1
+  AND p.start_date <= s.order_date AND (p.end_date IS NULL OR s.order_date < p.end_date)
+"""
+
+_STAR_CTES = f"""
+dc AS ({DIM_CUSTOMER_SCD1_SQL}),
+dp AS ({_PRODUCT_VERSIONS_SQL}),
+dg AS ({_GEOGRAPHY_VERSIONS_SQL}),
+o AS (SELECT order_id, user_id, CAST(ordered_at AS DATE) AS d FROM shop_orders),
+gk AS (
+  SELECT o.order_id, g.geography_key,
+         ROW_NUMBER() OVER (PARTITION BY o.order_id ORDER BY g.start_date DESC, g.original_address_id DESC) AS rn
+  FROM o JOIN dg g ON g.original_user_id = o.user_id AND g.geography_key <> -1
+    AND g.start_date <= o.d AND (g.end_date IS NULL OR o.d < g.end_date)),
+ok AS (
+  SELECT o.order_id, o.d, COALESCE(dc.customer_key, -1) AS customer_key, COALESCE(gk.geography_key, -1) AS geography_key
+  FROM o LEFT JOIN dc ON dc.original_user_id = o.user_id AND dc.customer_key <> -1
+  LEFT JOIN gk ON gk.order_id = o.order_id AND gk.rn = 1),
+l AS (SELECT DISTINCT * FROM order_lines WHERE unit_price IS NOT NULL),
+fact AS (
+  SELECT l.line_id AS order_detail_id,
+         CAST(COALESCE(year(ok.d) * 10000 + month(ok.d) * 100 + day(ok.d), -1) AS INTEGER) AS date_key,
+         ok.customer_key, COALESCE(p.product_key, -1) AS product_key, ok.geography_key, l.order_id,
+         l.quantity AS quantity_sold, l.unit_price AS price_per_unit,
+         CAST(l.quantity * l.unit_price AS DECIMAL(18,2)) AS total_amount, CAST(0 AS DECIMAL(18,2)) AS discount_amount
+  FROM l JOIN ok ON l.order_id = ok.order_id
+  LEFT JOIN dp p ON p.original_product_id = l.product_id AND p.product_key <> -1
+    AND p.start_date <= ok.d AND (p.end_date IS NULL OR ok.d < p.end_date))
+"""
+
+FACT_SALES_SQL = f"WITH {_STAR_CTES} SELECT * FROM fact"
+
+REVENUE_TIME_ROLLUP_SQL = f"""
+WITH {_STAR_CTES},
+dd AS ({DIM_DATE_SQL}),
+x AS (SELECT dd.year, dd.quarter, dd.month, dd.day, f.total_amount FROM fact f JOIN dd ON f.date_key = dd.date_key
+      WHERE f.date_key <> -1)
+SELECT CASE GROUPING(year, quarter, month, day) WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'quarter'
+            WHEN 7 THEN 'year' ELSE 'total' END AS level,
+       year, quarter, month, day, CAST(SUM(total_amount) AS DECIMAL(38,2)) AS revenue
+FROM x GROUP BY ROLLUP (year, quarter, month, day)
+"""
+
+ORDERS_BY_GEOGRAPHY_SQL = f"""
+WITH {_STAR_CTES},
+x AS (SELECT DISTINCT f.order_id, g.province, g.city FROM fact f JOIN dg g ON f.geography_key = g.geography_key)
+SELECT CASE GROUPING(province, city) WHEN 0 THEN 'city' WHEN 1 THEN 'province' ELSE 'total' END AS level,
+       province, city, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count
+FROM x GROUP BY ROLLUP (province, city)
+"""
+
+REVENUE_CONCENTRATION_SQL = f"""
+WITH {_STAR_CTES},
+p AS (SELECT g.province, CAST(SUM(f.total_amount) AS DECIMAL(38,2)) AS revenue
+      FROM fact f JOIN dg g ON f.geography_key = g.geography_key GROUP BY g.province),
+s AS (SELECT province, revenue, CAST(revenue AS DOUBLE) / SUM(CAST(revenue AS DOUBLE)) OVER () AS share FROM p)
+SELECT province, revenue, share,
+       SUM(share) OVER (ORDER BY revenue DESC NULLS LAST, province ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS cumulative_share,
+       CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, province) AS INTEGER) AS position
+FROM s
+"""
+
+UNITS_BY_PRICE_VERSION_SQL = f"""
+WITH {_STAR_CTES}
+SELECT p.original_product_id, p.price AS list_price, CAST(SUM(f.quantity_sold) AS BIGINT) AS units_sold,
+       CAST(COUNT(*) AS BIGINT) AS line_count
+FROM fact f JOIN dp p ON f.product_key = p.product_key
+WHERE f.product_key <> -1
+GROUP BY 1, 2
+"""
+
+RECONCILE_MART_AND_STAR_SQL = f"""
+WITH {_STAR_CTES},
+m AS (SELECT CAST(date_trunc('month', CAST(o.ordered_at AS DATE)) AS DATE) AS month_start,
+             CAST(SUM(CAST(l.quantity * l.unit_price AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS mart_revenue
+      FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
+      WHERE o.ordered_at IS NOT NULL GROUP BY 1),
+s AS (SELECT CAST(date_trunc('month', strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month_start,
+             CAST(SUM(total_amount) AS DECIMAL(38,2)) AS fact_revenue
+      FROM fact WHERE date_key <> -1 GROUP BY 1)
+SELECT COALESCE(m.month_start, s.month_start) AS month_start,
+       COALESCE(m.mart_revenue, CAST(0 AS DECIMAL(38,2))) AS mart_revenue,
+       COALESCE(s.fact_revenue, CAST(0 AS DECIMAL(38,2))) AS fact_revenue,
+       CAST(COALESCE(m.mart_revenue, 0) - COALESCE(s.fact_revenue, 0) AS DECIMAL(38,2)) AS difference
+FROM m FULL JOIN s ON m.month_start = s.month_start
+"""
+
+BUILD_STAR_SCHEMA_SQL = f"""
+WITH {_STAR_CTES}, dd AS ({DIM_DATE_SQL})
+SELECT 'dim_date' AS star_table, CAST(COUNT(*) AS BIGINT) AS row_count FROM dd
+UNION ALL SELECT 'dim_customer_scd1', CAST(COUNT(*) AS BIGINT) FROM dc
+UNION ALL SELECT 'dim_product_scd2', CAST(COUNT(*) AS BIGINT) FROM dp
+UNION ALL SELECT 'dim_geography_scd2', CAST(COUNT(*) AS BIGINT) FROM dg
+UNION ALL SELECT 'fact_sales', CAST(COUNT(*) AS BIGINT) FROM fact
+"""
+
+SCD2_INTEGRITY_CHECK_SQL = f"""
+WITH dp AS ({_PRODUCT_VERSIONS_SQL}), dg AS ({_GEOGRAPHY_VERSIONS_SQL}),
+v AS (
+  SELECT 'dim_product_scd2' AS dimension, original_product_id AS nk, is_current, start_date, end_date
+  FROM dp WHERE product_key <> -1
+  UNION ALL
+  SELECT 'dim_geography_scd2', original_address_id, is_current, start_date, end_date
+  FROM dg WHERE geography_key <> -1),
+pairs AS (
+  SELECT DISTINCT a.dimension, a.nk FROM v a JOIN v b
+    ON a.dimension = b.dimension AND a.nk = b.nk AND (a.start_date, a.end_date) IS DISTINCT FROM (b.start_date, b.end_date)
+   AND a.start_date < COALESCE(b.end_date, DATE '9999-12-31') AND b.start_date < COALESCE(a.end_date, DATE '9999-12-31')),
+k AS (SELECT dimension, nk, COUNT(*) FILTER (WHERE is_current) AS cur FROM v GROUP BY 1, 2)
+SELECT d.dimension,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM v WHERE v.dimension = d.dimension) AS versions,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM k WHERE k.dimension = d.dimension) AS natural_keys,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM pairs WHERE pairs.dimension = d.dimension) AS overlapping_keys,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM k WHERE k.dimension = d.dimension AND k.cur <> 1)
+         AS keys_without_one_current,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM v WHERE v.dimension = d.dimension AND v.end_date IS NOT NULL
+          AND v.end_date <= v.start_date) AS misordered
+FROM (VALUES ('dim_product_scd2'), ('dim_geography_scd2')) d(dimension)
+"""
