@@ -79,14 +79,6 @@ def check_failures(spec: TableSpec) -> list[Column]:
     return rules
 
 
-def primary_key_failure(spec: TableSpec) -> Column:
-    """'primary_key' for a null key and for every copy of a key after the first."""
-    w = Window.partitionBy(spec.key).orderBy(*[F.col(c).asc_nulls_first() for c in spec.columns])
-    return F.when(
-        F.col(spec.key).isNull() | (F.row_number().over(w) > 1), F.lit("primary_key")
-    )
-
-
 def enforce_unique(
     df: DataFrame, keys: Sequence[str], order_by: str, max_rounds: int | None = None
 ) -> DataFrame:
@@ -100,7 +92,9 @@ def enforce_unique(
     and checkpoints. The earliest undecided row is always accepted, so every
     round makes progress; after the first round only rows in clash chains
     remain. Returns ``order_by``, ``accepted`` and ``clash``, the comma-joined
-    names of keys matched by an earlier accepted row.
+    names of keys matched by an earlier accepted row. The first row of each
+    key is found by aggregation and joined back, never by a window, so a key
+    shared by a large share of the rows does not land in one task.
     """
     idc = order_by
     knames = [f"_k{i}" for i in range(len(keys))]
@@ -114,9 +108,13 @@ def enforce_unique(
             raise RuntimeError(f"uniqueness did not settle within {max_rounds} rounds")
         cand = remaining
         for n in knames:
-            first_on_key = F.min(idc).over(Window.partitionBy(n))
-            cand = cand.withColumn(f"{n}_first", F.when(F.col(n).isNull(), F.col(idc)).otherwise(first_on_key))
-        is_first = reduce(lambda a, b: a & b, [F.col(idc) == F.col(f"{n}_first") for n in knames])
+            # first row per key by aggregation: partial aggregation absorbs a key held by many rows
+            firsts = remaining.where(F.col(n).isNotNull()).groupBy(n).agg(F.min(idc).alias(f"{n}_first"))
+            cand = cand.join(firsts, n, "left")
+        is_first = reduce(
+            lambda a, b: a & b,
+            [F.col(f"{n}_first").isNull() | (F.col(idc) == F.col(f"{n}_first")) for n in knames],
+        )
         cand = cand.withColumn("_first", is_first).drop(*[f"{n}_first" for n in knames])
         winners = cand.where("_first")
         marked = cand
