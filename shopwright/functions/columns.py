@@ -14,6 +14,13 @@ MONTH_NAMES = [
     "July", "August", "September", "October", "November", "December",
 ]
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+# The same in Spanish, for reports in the shop's own language.
+MONTH_NAMES_ES = [
+    "enero", "febrero", "marzo", "abril", "mayo", "junio",
+    "julio", "agosto", "septiembre", "octubre", "noviembre", "diciembre",
+]
+WEEKDAY_NAMES_ES = ["lunes", "martes", "miércoles", "jueves", "viernes", "sábado", "domingo"]
+NAMES = {"en": (MONTH_NAMES, WEEKDAY_NAMES), "es": (MONTH_NAMES_ES, WEEKDAY_NAMES_ES)}
 
 # Start of the first version of every slowly changing dimension row, so that
 # sales older than the first snapshot still resolve.
@@ -67,13 +74,14 @@ def date_key(c: str | Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def month_name(c: str | Column) -> Column:
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(col(c)))
+def month_name(c: str | Column, locale: str = "en") -> Column:
+    """Full month name of a date in ``locale`` ('en' or 'es')."""
+    return F.element_at(F.array(*[F.lit(m) for m in NAMES[locale][0]]), F.month(col(c)))
 
 
-def weekday_name(c: str | Column) -> Column:
-    # weekday() is 0 for Monday
-    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), F.weekday(col(c)) + 1)
+def weekday_name(c: str | Column, locale: str = "en") -> Column:
+    """Full weekday name of a date in ``locale``; ``weekday()`` is 0 for Monday."""
+    return F.element_at(F.array(*[F.lit(d) for d in NAMES[locale][1]]), F.weekday(col(c)) + 1)
 
 
 def null_safe_differs(left: list[Column], right: list[Column]) -> Column:

@@ -1,10 +1,11 @@
 """Runnable star-schema jobs: dimensions, the sales fact, their build and the
 questions answered from them.
 
-Questions over the star first build and store it in a fresh folder below the
-shared checkpoint folder, then read the stored tables, as a warehouse would:
-every dimension is computed once and the fact is resolved against the
-stored dimensions.
+``build_star_schema`` stores the star in a fresh folder below the shared
+checkpoint folder. Questions over the star compute it in the same plan
+instead: every dimension's surrogate keys are checkpointed once while it is
+built, so the fact and the question read the same keys without storing the
+whole star first.
 """
 
 from __future__ import annotations
@@ -96,6 +97,31 @@ def _stored(spark: SparkSession, root: str) -> StoredStar:
     return store_star(spark, root, run_dir(spark, "star"))
 
 
+@dataclass(frozen=True)
+class ComputedStar:
+    """The star's tables as DataFrames whose surrogate keys are checkpointed."""
+
+    tables: dict
+
+    def table(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+
+def _computed(spark: SparkSession, root: str) -> ComputedStar:
+    t = SourceTables(spark, root)
+    dims = {
+        "dim_date": star.dim_date(t.shop_orders),
+        "dim_customer_scd1": star.dim_customer_scd1(t.shoppers),
+        "dim_product_scd2": star.dim_product_scd2(_product_rows(t)),
+        "dim_geography_scd2": star.dim_geography_scd2(_address_rows(t)),
+    }
+    dims["fact_sales"] = star.fact_sales(
+        t.order_lines, t.shop_orders, dims["dim_customer_scd1"], dims["dim_product_scd2"],
+        dims["dim_geography_scd2"],
+    )
+    return ComputedStar(dims)
+
+
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the star; one row per stored table with its row count."""
     stored = _stored(spark, root)
@@ -112,7 +138,7 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, root).table("fact_sales")
+    return _computed(spark, root).table("fact_sales")
 
 
 def point_in_time_product_price(spark: SparkSession, root: str) -> DataFrame:
@@ -153,26 +179,26 @@ def scd2_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_time_rollup(spark: SparkSession, root: str) -> DataFrame:
-    s = _stored(spark, root)
+    s = _computed(spark, root)
     return star.revenue_time_rollup(s.table("fact_sales"), s.table("dim_date"))
 
 
 def orders_by_geography(spark: SparkSession, root: str) -> DataFrame:
-    s = _stored(spark, root)
+    s = _computed(spark, root)
     return star.orders_by_geography(s.table("fact_sales"), s.table("dim_geography_scd2"))
 
 
 def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
-    s = _stored(spark, root)
+    s = _computed(spark, root)
     return star.revenue_concentration(s.table("fact_sales"), s.table("dim_geography_scd2"))
 
 
 def units_by_price_version(spark: SparkSession, root: str) -> DataFrame:
-    s = _stored(spark, root)
+    s = _computed(spark, root)
     return star.units_by_price_version(s.table("fact_sales"), s.table("dim_product_scd2"))
 
 
 def reconcile_mart_and_star(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
-    s = _stored(spark, root)
+    s = _computed(spark, root)
     return star.reconcile_mart_and_star(marts.sales_from_sources(t.shop_orders, t.order_lines), s.table("fact_sales"))

@@ -18,7 +18,7 @@ from shopwright.functions.columns import HISTORY_START, null_safe_differs
 from shopwright.operators.constraints import assign_identity
 
 
-def next_key(dim: DataFrame, key: str) -> int:
+def first_free_key(dim: DataFrame, key: str) -> int:
     """The first surrogate key after the highest one issued (1 for an empty dimension)."""
     top = dim.agg(F.max(key)).first()[0]
     return int(top) + 1 if top is not None and top > 0 else 1
@@ -48,7 +48,7 @@ def scd1_apply(
         updated = snapshot.withColumn(key, F.lit(None).cast("bigint"))
     else:
         existing = dim.where(F.col(key) != -1)
-        start = next_key(existing, key)
+        start = first_free_key(existing, key)
         updated = snapshot.join(existing.select(natural_key, key), natural_key, "left")
     fresh = assign_identity(updated.where(F.col(key).isNull()).drop(key), [natural_key], name=key, start=start)
     out = updated.where(F.col(key).isNotNull()).select(*columns).unionByName(fresh.select(*columns))
@@ -66,6 +66,7 @@ def scd2_merge(
     key: str,
     carried: Sequence[str] = (),
     date_col: str = "snapshot_date",
+    next_key: int | None = None,
 ) -> DataFrame:
     """Type 2: apply dated snapshots to a dimension, keeping full history.
 
@@ -97,7 +98,7 @@ def scd2_merge(
         current = versions.where(F.col("is_current")).select(
             natural_key, F.col("start_date").alias("_at"), *value_cols, key, F.col("start_date").alias("_start")
         )
-        start = next_key(versions, key)
+        start = next_key if next_key is not None else first_free_key(versions, key)
         sequence = current.unionByName(snaps)
     else:
         closed = None

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ STEP_SCHEMA = T.StructType([
     T.StructField("step", T.LongType()),
     T.StructField("snapshot_date", T.DateType()),
     T.StructField("dim_path", T.StringType()),
+    T.StructField("max_key", T.LongType()),
 ])
 
 
@@ -46,21 +47,28 @@ class SnapshotHistory:
         last = self.last_step()
         return None if last is None else self.spark.read.parquet(last["dim_path"])
 
-    def apply(self, snapshot_date, rows: DataFrame) -> None:
-        """Merge the snapshot rows of one date, persist the dimension, then log the step."""
-        last = self.last_step()
+    def apply(self, snapshot_date, rows: DataFrame, last=None):
+        """Merge the snapshot rows of one date, persist the dimension, then log the step.
+
+        ``last`` is the last logged step when the caller already holds it.
+        Returns the new step.
+        """
+        last = last if last is not None else self.last_step()
         if last is not None and snapshot_date < last["snapshot_date"]:
             raise ValueError(
                 f"snapshot {snapshot_date} is earlier than the last applied one, {last['snapshot_date']}"
             )
         dim = None if last is None else self.spark.read.parquet(last["dim_path"])
-        merged = dim_product_scd2(rows, dim)
+        merged = dim_product_scd2(rows, dim, next_key=None if last is None else last["max_key"] + 1)
         path = f"{self.state_dir}/dims/{snapshot_date}_{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(path)
-        step = 0 if last is None else last["step"] + 1
-        self.spark.createDataFrame([(step, snapshot_date, path)], STEP_SCHEMA).write.mode("append").parquet(
-            self.log_path
+        max_key = self.spark.read.parquet(path).agg(F.max("product_key")).first()[0]
+        step = Row(
+            step=0 if last is None else last["step"] + 1, snapshot_date=snapshot_date, dim_path=path,
+            max_key=max(int(max_key), 0),
         )
+        self.spark.createDataFrame([tuple(step)], STEP_SCHEMA).write.mode("append").parquet(self.log_path)
+        return step
 
     def run(self, rows: DataFrame, stop_after: int | None = None) -> DataFrame:
         """Apply every snapshot date after the last logged one, in ascending order.
@@ -74,5 +82,5 @@ class SnapshotHistory:
         for i, d in enumerate(pending):
             if stop_after is not None and i >= stop_after:
                 break
-            self.apply(d, rows.where(F.col("snapshot_date") == F.lit(d)))
+            last = self.apply(d, rows.where(F.col("snapshot_date") == F.lit(d)), last)
         return self.dimension()

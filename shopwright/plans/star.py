@@ -49,8 +49,11 @@ UNKNOWN_GEOGRAPHY = {
 }
 
 
-def dim_date(orders: DataFrame) -> DataFrame:
-    """One row per day from the first to the last order date, both included."""
+def dim_date(orders: DataFrame, locale: str = "en") -> DataFrame:
+    """One row per day from the first to the last order date, both included.
+
+    Month and weekday names are full names in ``locale`` ('en' or 'es').
+    """
     bounds = orders.where(F.col("ordered_at").isNotNull()).agg(
         F.min(F.col("ordered_at").cast("date")).alias("lo"), F.max(F.col("ordered_at").cast("date")).alias("hi")
     )
@@ -61,9 +64,9 @@ def dim_date(orders: DataFrame) -> DataFrame:
         F.year("full_date").cast("int").alias("year"),
         F.quarter("full_date").cast("int").alias("quarter"),
         F.month("full_date").cast("int").alias("month"),
-        month_name("full_date").alias("month_name"),
+        month_name("full_date", locale).alias("month_name"),
         F.dayofmonth("full_date").cast("int").alias("day"),
-        weekday_name("full_date").alias("day_of_week_name"),
+        weekday_name("full_date", locale).alias("day_of_week_name"),
     )
 
 
@@ -107,9 +110,16 @@ def with_unknown(versions: DataFrame, unknown: dict, columns) -> DataFrame:
     return shaped.unionByName(literal_row(shaped, unknown))
 
 
-def dim_product_scd2(snapshot_rows: DataFrame, dim: DataFrame | None = None) -> DataFrame:
-    """Type 2 product history from dated catalog rows (see :func:`product_snapshots`)."""
-    versions = scd2_merge(dim, snapshot_rows, "original_product_id", PRODUCT_TRACKED, "product_key")
+def dim_product_scd2(
+    snapshot_rows: DataFrame, dim: DataFrame | None = None, next_key: int | None = None
+) -> DataFrame:
+    """Type 2 product history from dated catalog rows (see :func:`product_snapshots`).
+
+    ``next_key``, when the caller knows it, saves reading the highest key issued.
+    """
+    versions = scd2_merge(
+        dim, snapshot_rows, "original_product_id", PRODUCT_TRACKED, "product_key", next_key=next_key
+    )
     return with_unknown(versions, UNKNOWN_PRODUCT, DIM_PRODUCT_COLUMNS)
 
 

@@ -218,3 +218,42 @@ class SourceTables:
 
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.root, name)
+
+
+# Schemas of the star tables, as the star schema job writes them.
+STAR_SCHEMAS: dict[str, T.StructType] = {
+    "dim_date": _schema(
+        ("date_key", _I), ("full_date", _D), ("year", _I), ("quarter", _I), ("month", _I),
+        ("month_name", _S), ("day", _I), ("day_of_week_name", _S),
+    ),
+    "dim_customer_scd1": _schema(
+        ("customer_key", _L), ("original_user_id", _L), ("full_name", _S), ("email", _S), ("dni", _S),
+        ("registration_date", _D),
+    ),
+    "dim_product_scd2": _schema(
+        ("product_key", _L), ("original_product_id", _L), ("product_name", _S), ("product_description", _S),
+        ("category_name", _S), ("price", MONEY), ("is_current", T.BooleanType()), ("start_date", _D),
+        ("end_date", _D),
+    ),
+    "dim_geography_scd2": _schema(
+        ("geography_key", _L), ("original_address_id", _L), ("original_user_id", _L), ("full_address", _S),
+        ("city", _S), ("province", _S), ("country", _S), ("postal_code", _S), ("is_current", T.BooleanType()),
+        ("start_date", _D), ("end_date", _D),
+    ),
+    "fact_sales": _schema(
+        ("order_detail_id", _L), ("date_key", _I), ("customer_key", _L), ("product_key", _L),
+        ("geography_key", _L), ("order_id", _L), ("quantity_sold", _I), ("price_per_unit", MONEY),
+        ("total_amount", AMOUNT), ("discount_amount", AMOUNT),
+    ),
+}
+
+
+def create_tables(spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None) -> list[str]:
+    """Create every source and star table below ``root`` as an empty, typed Parquet table.
+
+    Returns the names created. Existing tables of the same name are replaced.
+    """
+    wanted = schemas or {**{n: s.schema for n, s in SPECS.items()}, **STAR_SCHEMAS}
+    for name, schema in wanted.items():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+    return list(wanted)
