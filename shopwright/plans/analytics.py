@@ -231,24 +231,21 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def _dedup_by(df: DataFrame, key: str, cluster: str) -> DataFrame:
-    """Drop exact repeats (same ``key``) while clustering rows by ``cluster``.
-
-    Repeats share ``cluster``, so one hash exchange on it serves both the
-    de-duplication and a later aggregation by the same column.
-    """
-    return df.repartition(cluster).dropDuplicates([cluster, key])
+def _dedup_by(df: DataFrame, key: str) -> DataFrame:
+    """Drop exact repeats (same ``key``); the map-side combine collapses copies,
+    however many there are, before anything is shuffled."""
+    return df.dropDuplicates([key])
 
 
 def reconcile_orders(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order's declared total beside its lines' total and its payments' total."""
     line_totals = (
-        _dedup_by(lines.select("line_id", "order_id", "quantity", "unit_price"), "line_id", "order_id")
+        _dedup_by(lines.select("line_id", "order_id", "quantity", "unit_price"), "line_id")
         .groupBy("order_id")
         .agg(money_sum(line_amount("quantity", "unit_price")).alias("lines_total"))
     )
     paid = (
-        _dedup_by(payments.select("payment_id", "order_id", "amount"), "payment_id", "order_id")
+        _dedup_by(payments.select("payment_id", "order_id", "amount"), "payment_id")
         .groupBy("order_id")
         .agg(money_sum("amount").alias("paid_total"))
     )

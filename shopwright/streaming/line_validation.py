@@ -17,7 +17,7 @@ history of ids grows very large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,14 +31,28 @@ QUARANTINE_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("reason", T
 
 
 def classify(batch: DataFrame, seen_ids: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines of one micro-batch with the first reason that makes each bad (null when good)."""
-    copy = F.row_number().over(Window.partitionBy("line_id").orderBy(F.lit(1)))
+    """Lines of one micro-batch with the first reason that makes each bad (null when good).
+
+    Copies delivered in the same micro-batch are counted by an aggregation
+    (the map-side combine collapses them) and restored with ``explode``;
+    every copy after the first is a repeat.
+    """
     order_keys = orders.select("order_id").distinct().withColumn("_order", F.lit(True))
     product_keys = products.select("product_id").distinct().withColumn("_product", F.lit(True))
     seen = seen_ids.select("line_id").distinct().withColumn("_seen", F.lit(True))
+    cols = LINE_SCHEMA.names
+    counted = batch.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    firsts = counted.groupBy("line_id").agg(F.min(F.struct(*cols)).alias("_first_row"))
+    ranked = counted.join(firsts, "line_id").select(
+        *cols, "_n", F.struct(*cols).eqNullSafe(F.col("_first_row")).alias("_first_variant")
+    )
+    copies = ranked.select(
+        *cols,
+        F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i"),
+        "_first_variant",
+    ).withColumn("_copy", F.when(F.col("_first_variant"), F.col("_i")).otherwise(F.col("_i") + 1))
     marked = (
-        batch.select(*LINE_SCHEMA.names)
-        .withColumn("_copy", copy)
+        copies.drop("_i", "_first_variant")
         .join(seen, "line_id", "left")
         .join(order_keys, "order_id", "left")
         .join(product_keys, "product_id", "left")
