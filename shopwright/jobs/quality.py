@@ -50,3 +50,12 @@ def dense_line_numbers(spark: SparkSession, root: str) -> DataFrame:
     return assign_identity(lines, ["order_id", "line_id"], name="new_id", distinct=True).select(
         "line_id", "order_id", "new_id"
     )
+
+
+def order_status_normalization(spark: SparkSession, root: str) -> DataFrame:
+    return quality.order_status_normalization(SourceTables(spark, root).shop_orders)
+
+
+def address_repair_impact(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    return quality.address_repair_impact(t.shipping_addresses, t.city_provinces)

@@ -202,3 +202,9 @@ def reconcile_mart_and_star(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
     s = _computed(spark, root)
     return star.reconcile_mart_and_star(marts.sales_from_sources(t.shop_orders, t.order_lines), s.table("fact_sales"))
+
+
+def product_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    priced = star.point_in_time_product_price(t.order_lines, t.shop_orders, star.dim_product_scd2(_product_rows(t)))
+    return star.product_price_drift(priced, t.order_lines)

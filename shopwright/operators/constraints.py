@@ -207,7 +207,9 @@ def assign_identity(
     the same range partitioning, without a second shuffle.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # as many ranges as input splits (at least the shuffle default), so each
+    # range holds about one split's worth of rows however large the input
+    n = partitions or max(df.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = df.repartitionByRange(n, *order_by)
     if distinct:
         ranged = ranged.dropDuplicates()

@@ -169,3 +169,85 @@ DENSE_LINE_NUMBERS_SQL = """
 SELECT line_id, order_id, CAST(ROW_NUMBER() OVER (ORDER BY order_id, line_id) AS BIGINT) AS new_id
 FROM (SELECT DISTINCT * FROM order_lines)
 """
+
+
+# The six order statuses of the shop, in their canonical spelling.
+ORDER_STATUSES = ["Entregado", "Enviado", "Pendiente", "Procesando", "Cancelado", "Devuelto"]
+
+
+def order_status_normalization(orders: DataFrame) -> DataFrame:
+    """Each stored status spelling, the canonical status it means, and its orders.
+
+    A spelling maps to a canonical status when they are equal after trimming
+    spaces and lower-casing; other spellings map to null, as does a null status.
+    """
+    spark = orders.sparkSession
+    canonical = spark.createDataFrame([(s,) for s in ORDER_STATUSES], "status string").select(
+        F.lower("status").alias("_key"), "status"
+    )
+    spellings = orders.groupBy(F.col("status").alias("raw_status")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders")
+    )
+    return spellings.join(
+        canonical, F.lower(F.trim(spellings["raw_status"])) == canonical["_key"], "left"
+    ).select("raw_status", "status", "orders")
+
+
+def address_repair_impact(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per repaired province: addresses, how many the repair changes, and their share.
+
+    A null stored province that the gazetteer fills counts as changed; an
+    unmapped city is never changed.
+    """
+    audited = geography_audit(addresses, gazetteer).withColumn(
+        "repaired", F.coalesce("true_province", "province")
+    )
+    changed = F.col("true_province").isNotNull() & ~F.col("province").eqNullSafe(F.col("true_province"))
+    return audited.groupBy(F.col("repaired").alias("province")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("addresses"),
+        F.count(F.when(changed, 1)).cast("bigint").alias("changed"),
+        F.count(F.when(F.col("label") == "unmapped", 1)).cast("bigint").alias("unmapped"),
+    ).withColumn("changed_share", (F.col("changed") / F.col("addresses")).cast("double"))
+
+
+ORDER_STATUS_NORMALIZATION_SQL = f"""
+WITH c(status) AS (VALUES {", ".join(f"('{s}')" for s in ORDER_STATUSES)})
+SELECT s.status AS raw_status, c.status, CAST(COUNT(*) AS BIGINT) AS orders
+FROM shop_orders s LEFT JOIN c ON lower(trim(s.status, ' ')) = lower(c.status)
+GROUP BY s.status, c.status
+"""
+
+ADDRESS_REPAIR_IMPACT_SQL = """
+WITH a AS (
+  SELECT COALESCE(g.province, s.province) AS province, g.province AS true_province, s.province AS stored
+  FROM shipping_addresses s LEFT JOIN city_provinces g ON s.city = g.city)
+SELECT province, CAST(COUNT(*) AS BIGINT) AS addresses,
+       CAST(COUNT(*) FILTER (WHERE true_province IS NOT NULL AND stored IS DISTINCT FROM true_province) AS BIGINT)
+         AS changed,
+       CAST(COUNT(*) FILTER (WHERE true_province IS NULL) AS BIGINT) AS unmapped,
+       CAST(COUNT(*) FILTER (WHERE true_province IS NOT NULL AND stored IS DISTINCT FROM true_province) AS DOUBLE)
+         / COUNT(*) AS changed_share
+FROM a GROUP BY province
+"""
+
+
+ENFORCE_UNIQUE_USERS_SQL = """
+WITH RECURSIVE s AS (
+  SELECT user_id, lower(rtrim(dni, ' ')) AS d, lower(rtrim(email, ' ')) AS e,
+         ROW_NUMBER() OVER (ORDER BY user_id) AS rn
+  FROM shoppers),
+r(rn, user_id, dni_clash, email_clash, dnis, emails) AS (
+  SELECT rn, user_id, false, false, [d], [e] FROM s WHERE rn = 1
+  UNION ALL
+  SELECT s.rn, s.user_id,
+         COALESCE(list_contains(r.dnis, s.d), false), COALESCE(list_contains(r.emails, s.e), false),
+         CASE WHEN COALESCE(list_contains(r.dnis, s.d), false) OR COALESCE(list_contains(r.emails, s.e), false)
+              THEN r.dnis ELSE list_append(r.dnis, s.d) END,
+         CASE WHEN COALESCE(list_contains(r.dnis, s.d), false) OR COALESCE(list_contains(r.emails, s.e), false)
+              THEN r.emails ELSE list_append(r.emails, s.e) END
+  FROM r JOIN s ON s.rn = r.rn + 1)
+SELECT user_id, NOT (dni_clash OR email_clash) AS accepted,
+       CASE WHEN dni_clash AND email_clash THEN 'dni,email' WHEN dni_clash THEN 'dni'
+            WHEN email_clash THEN 'email' END AS clash
+FROM r
+"""

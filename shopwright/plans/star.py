@@ -315,14 +315,13 @@ def revenue_concentration(fact: DataFrame, dim_geography: DataFrame) -> DataFram
         .agg(money_sum("revenue").alias("revenue"))
     )
     order = Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("province").asc())
-    total = F.sum(F.col("revenue").cast("double")).over(Window.partitionBy(F.lit(1)))
-    share = F.col("revenue").cast("double") / total
-    with_share = per_province.withColumn("share", share)
-    return with_share.select(
-        "province", "revenue", "share",
-        F.sum("share").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(
-            "cumulative_share"
-        ),
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # exact decimal totals, one division each: the shares do not depend on summation order
+    total = F.sum("revenue").over(Window.partitionBy(F.lit(1))).cast("double")
+    return per_province.select(
+        "province", "revenue",
+        (F.col("revenue").cast("double") / total).alias("share"),
+        (F.sum("revenue").over(running).cast("double") / total).alias("cumulative_share"),
         F.row_number().over(order).cast("int").alias("position"),
     )
 
@@ -386,11 +385,15 @@ UNION ALL
 SELECT -1, -1, 'Unknown', 'Unknown', 'Unknown', NULL
 """
 
-_PRODUCT_VERSIONS_SQL = """
+def _product_versions_sql(where: str = "TRUE", current: str = "TRUE") -> str:
+    """Product history in SQL from the snapshots matching ``where`` (and the
+    current catalog when ``current`` holds), keys in (product, start) order."""
+    return f"""
 WITH r AS (
   SELECT DISTINCT product_id, snapshot_date, name, description, price, category_id FROM product_snapshots
+  WHERE {where}
   UNION
-  SELECT product_id, DATE '2025-01-01', name, description, price, category_id FROM products),
+  SELECT product_id, DATE '2025-01-01', name, description, price, category_id FROM products WHERE {current}),
 n AS (
   SELECT r.product_id AS original_product_id, r.snapshot_date, r.name AS product_name,
          r.description AS product_description, COALESCE(c.name, 'Unknown') AS category_name, r.price
@@ -415,6 +418,9 @@ UNION ALL
 SELECT -1, -1, 'Unknown', NULL, 'Unknown', CAST(0 AS DECIMAL(10,2)), true, DATE '1900-01-01', NULL
 """
 
+
+_PRODUCT_VERSIONS_SQL = _product_versions_sql()
+
 _GEOGRAPHY_VERSIONS_SQL = """
 WITH r AS (
   SELECT DISTINCT address_id, snapshot_date, user_id, street, city, province, postal_code, country
@@ -511,9 +517,10 @@ REVENUE_CONCENTRATION_SQL = f"""
 WITH {_STAR_CTES},
 p AS (SELECT g.province, CAST(SUM(f.total_amount) AS DECIMAL(38,2)) AS revenue
       FROM fact f JOIN dg g ON f.geography_key = g.geography_key GROUP BY g.province),
-s AS (SELECT province, revenue, CAST(revenue AS DOUBLE) / SUM(CAST(revenue AS DOUBLE)) OVER () AS share FROM p)
-SELECT province, revenue, share,
-       SUM(share) OVER (ORDER BY revenue DESC NULLS LAST, province ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+s AS (SELECT province, revenue, CAST(SUM(revenue) OVER () AS DOUBLE) AS total FROM p)
+SELECT province, revenue, CAST(revenue AS DOUBLE) / total AS share,
+       CAST(SUM(revenue) OVER (ORDER BY revenue DESC NULLS LAST, province
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / total
          AS cumulative_share,
        CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, province) AS INTEGER) AS position
 FROM s
@@ -576,3 +583,80 @@ SELECT d.dimension,
           AND v.end_date <= v.start_date) AS misordered
 FROM (VALUES ('dim_product_scd2'), ('dim_geography_scd2')) d(dimension)
 """
+
+
+def product_price_drift(priced_lines: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per product: sold lines with a list price, the totals of their line prices and
+    of the list prices valid on their order dates, the difference, and that
+    difference as a share of the list-price total.
+
+    ``priced_lines`` is :func:`point_in_time_product_price`'s output; repeated
+    lines count once, and lines without a valid version or a price are left out.
+    Totals are exact decimals, so the share is the same wherever it is computed.
+    """
+    prices = lines.select("line_id", "order_id", "unit_price").dropDuplicates(["line_id"])
+    joined = priced_lines.where(F.col("product_key") != UNKNOWN_KEY).dropDuplicates(["line_id"]).join(
+        prices, ["line_id", "order_id"]
+    ).where(F.col("unit_price").isNotNull())
+    totals = joined.groupBy("product_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        money_sum("unit_price").alias("line_price_total"),
+        money_sum("version_price").alias("list_price_total"),
+    )
+    drift = (F.col("line_price_total") - F.col("list_price_total")).cast("decimal(38,2)")
+    return totals.withColumn("drift_total", drift).withColumn(
+        "drift_share",
+        F.when(F.col("list_price_total") != 0,
+               F.col("drift_total").cast("double") / F.col("list_price_total").cast("double")),
+    )
+
+
+PRODUCT_PRICE_DRIFT_SQL = f"""
+WITH p AS ({POINT_IN_TIME_PRODUCT_PRICE_SQL}),
+l AS (SELECT DISTINCT line_id, order_id, unit_price FROM order_lines),
+j AS (SELECT DISTINCT p.line_id, p.order_id, p.product_id, p.version_price, l.unit_price
+      FROM p JOIN l ON p.line_id = l.line_id AND p.order_id = l.order_id
+      WHERE p.product_key <> -1 AND l.unit_price IS NOT NULL),
+t AS (SELECT product_id, CAST(COUNT(*) AS BIGINT) AS lines,
+             CAST(SUM(unit_price) AS DECIMAL(38,2)) AS line_price_total,
+             CAST(SUM(version_price) AS DECIMAL(38,2)) AS list_price_total
+      FROM j GROUP BY product_id)
+SELECT product_id, lines, line_price_total, list_price_total,
+       CAST(line_price_total - list_price_total AS DECIMAL(38,2)) AS drift_total,
+       CASE WHEN list_price_total <> 0
+            THEN CAST(line_price_total - list_price_total AS DOUBLE) / CAST(list_price_total AS DOUBLE) END
+         AS drift_share
+FROM t
+"""
+
+
+ASSIGN_SURROGATE_KEYS_SQL = f"""
+WITH first_run AS ({_product_versions_sql("snapshot_date < DATE '2023-01-01'", "FALSE")}),
+final AS ({_product_versions_sql()}),
+n AS (SELECT MAX(product_key) AS top FROM first_run),
+fresh AS (
+  SELECT f.original_product_id, f.start_date
+  FROM final f LEFT JOIN first_run r
+    ON f.original_product_id = r.original_product_id AND f.start_date = r.start_date
+  WHERE r.product_key IS NULL)
+SELECT r.original_product_id, r.start_date, r.product_key FROM first_run r
+UNION ALL
+SELECT fresh.original_product_id, fresh.start_date,
+       CAST(n.top + ROW_NUMBER() OVER (ORDER BY fresh.original_product_id, fresh.start_date) AS BIGINT)
+FROM fresh, n
+"""
+
+RESUME_SNAPSHOT_HISTORY_SQL = f"""
+WITH v AS ({_PRODUCT_VERSIONS_SQL}),
+first_seen AS (
+  SELECT product_id, MIN(snapshot_date) AS first_date
+  FROM (SELECT product_id, snapshot_date FROM product_snapshots
+        UNION ALL SELECT product_id, DATE '2025-01-01' FROM products) GROUP BY product_id)
+SELECT CASE WHEN v.product_key = -1 THEN -1 ELSE
+         CAST(ROW_NUMBER() OVER (ORDER BY v.product_key = -1,
+           CASE WHEN v.start_date = DATE '1900-01-01' THEN f.first_date ELSE v.start_date END,
+           v.original_product_id) AS BIGINT) END AS product_key,
+       v.original_product_id, v.product_name, v.product_description, v.category_name, v.price,
+       v.is_current, v.start_date, v.end_date
+FROM v LEFT JOIN first_seen f ON v.original_product_id = f.product_id
+"""

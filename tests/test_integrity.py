@@ -24,6 +24,8 @@ CASES = [
     (quality.dense_line_numbers, quality_sql.DENSE_LINE_NUMBERS_SQL),
     (models.build_marts, publish.BUILD_MARTS_SQL),
     (models.partitioned_sales_export, publish.PARTITIONED_SALES_EXPORT_SQL),
+    (quality.order_status_normalization, quality_sql.ORDER_STATUS_NORMALIZATION_SQL),
+    (quality.address_repair_impact, quality_sql.ADDRESS_REPAIR_IMPACT_SQL),
 ]
 
 
@@ -35,3 +37,23 @@ def test_matches_sql(spark, sf, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_partition_rewrite_replaces_only_its_month(spark, sf):
+    import datetime as dt
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from shopwright.jobs.models import mart_sales
+    from shopwright.plans.publish import partitioned_sales_export
+
+    out = tempfile.mkdtemp(prefix="run-") + "/sales"
+    sales = mart_sales(spark, sf)
+    first = {r.month_start: r.row_count for r in partitioned_sales_export(sales, out).collect()}
+    one_month = sales.where(F.trunc("order_date", "month") == F.lit(dt.date(2022, 3, 1))).limit(5)
+    again = {r.month_start: r.row_count for r in partitioned_sales_export(one_month, out).collect()}
+    assert again[dt.date(2022, 3, 1)] == 5
+    assert {m: c for m, c in again.items() if m != dt.date(2022, 3, 1)} == {
+        m: c for m, c in first.items() if m != dt.date(2022, 3, 1)
+    }

@@ -22,6 +22,7 @@ CASES = [
     (jobs.reconcile_mart_and_star, star.RECONCILE_MART_AND_STAR_SQL),
     (jobs.build_star_schema, star.BUILD_STAR_SCHEMA_SQL),
     (jobs.scd2_integrity_check, star.SCD2_INTEGRITY_CHECK_SQL),
+    (jobs.product_price_drift, star.PRODUCT_PRICE_DRIFT_SQL),
 ]
 
 
