@@ -135,3 +135,16 @@ def test_rejected_shopper_blocks_nobody(spark):
         1: (True, None), 2: (False, "dni"), 3: (True, None), 4: (False, "dni,email"), 5: (True, None),
         6: (False, "email"),
     }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_matches_sql(spark, scale):
+    from shopwright.plans.load import LOAD_REPORT_SQL, LOAD_ROW_COUNTS_SQL, LOAD_SOURCES_SQL
+    from shopwright.plans.quality import ENFORCE_UNIQUE_USERS_SQL
+    from tests.oracle import assert_same
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(integrity.load_sources(spark, root), root, LOAD_SOURCES_SQL)
+    assert_same(integrity.load_report(spark, root), root, LOAD_REPORT_SQL)
+    assert_same(integrity.load_row_counts(spark, root), root, LOAD_ROW_COUNTS_SQL)
+    assert_same(quality.enforce_unique_users(spark, root), root, ENFORCE_UNIQUE_USERS_SQL)
