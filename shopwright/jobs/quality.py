@@ -47,9 +47,10 @@ def enforce_unique_users(spark: SparkSession, root: str) -> DataFrame:
 def dense_line_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free numbers for the distinct order lines in (order_id, line_id) order."""
     lines = SourceTables(spark, root).order_lines
-    return assign_identity(lines, ["order_id", "line_id"], name="new_id", distinct=True).select(
-        "line_id", "order_id", "new_id"
-    )
+    splits = max(lines.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return assign_identity(
+        lines, ["order_id", "line_id"], name="new_id", distinct=True, partitions=splits
+    ).select("line_id", "order_id", "new_id")
 
 
 def order_status_normalization(spark: SparkSession, root: str) -> DataFrame:

@@ -204,12 +204,13 @@ def assign_identity(
     partitions is added. The tagged rows are checkpointed, because range
     bounds come from sampling, and only the per-partition counts (one row per
     partition) are broadcast. With ``distinct`` exact repeats are dropped on
-    the same range partitioning, without a second shuffle.
+    the same range partitioning, without a second shuffle. ``partitions``
+    sets the number of ranges (the shuffle default otherwise); numbering a
+    whole table should pass its number of input splits, so that each range
+    holds about one split of rows however large the table.
     """
     spark = df.sparkSession
-    # as many ranges as input splits (at least the shuffle default), so each
-    # range holds about one split's worth of rows however large the input
-    n = partitions or max(df.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by)
     if distinct:
         ranged = ranged.dropDuplicates()
