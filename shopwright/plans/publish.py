@@ -12,11 +12,6 @@ from shopwright.plans import marts, staging
 from shopwright.sources.sinks import materialize_table, materialize_view, overwrite_partitions
 from shopwright.sources.tables import SourceTables
 
-STAGING_VIEWS = (
-    "stg_users", "stg_categories", "stg_products", "stg_orders", "stg_order_lines", "stg_addresses",
-)
-
-
 def publish_staging(t: SourceTables) -> dict[str, DataFrame]:
     """Publish the six staging models as session views and return them."""
     models = {

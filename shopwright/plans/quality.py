@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import line_amount, money_sum
 
-ADDRESS_COLUMNS = (
-    "address_id", "user_id", "street", "city", "department", "province", "district", "state",
-    "postal_code", "country",
-)
-
-
 def _true_provinces(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.select("city", F.col("province").alias("true_province"))
 

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
 AMOUNT = T.DecimalType(18, 2)
-TOTAL = T.DecimalType(38, 2)
 
 
 @dataclass(frozen=True)
