@@ -10,9 +10,11 @@ and the ids it delivered first to a seen-ids table, all below folders named
 by its batch id, so a replayed batch replaces its own output and reads only
 the ids of earlier batches.
 
-Repeats are found by an anti join against all earlier ids, which is one
-column scan per micro-batch; keyed state would avoid that scan when the
-history of ids grows very large.
+Repeats are found by an anti join against the ids of earlier batches. Ids
+are stored sorted, and only the range of ids in the current micro-batch is
+read back, so Parquet min/max statistics skip the files of older id ranges;
+as line ids mostly grow over time, a micro-batch reads little beyond the
+recent history.
 """
 
 from __future__ import annotations
@@ -76,7 +78,10 @@ def start(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = read_batches(spark, seen_dir, SEEN_SCHEMA, before=batch_id)
+        bounds = batch.agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi")).first()
+        earlier = read_batches(spark, seen_dir, SEEN_SCHEMA, before=batch_id).where(
+            F.col("line_id").between(bounds["lo"], bounds["hi"])
+        )
         checked = classify(batch, earlier, orders, products)
         staged = f"{state_dir}/staged/batch={batch_id}"
         checked.write.mode("overwrite").parquet(staged)
@@ -84,7 +89,7 @@ def start(
         write_batch(done.where(F.col("reason").isNull()).select(*LINE_SCHEMA.names), accepted_dir, batch_id)
         write_batch(done.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names), quarantine_dir,
                     batch_id)
-        write_batch(done.where("_first").select("line_id"), seen_dir, batch_id)
+        write_batch(done.where("_first").select("line_id").sortWithinPartitions("line_id"), seen_dir, batch_id)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
