@@ -8,6 +8,7 @@ stopping at the first.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -176,13 +177,15 @@ def apply_defaults(df: DataFrame, spec: TableSpec, now) -> DataFrame:
     that a reload is reproducible.
     """
     present = set(df.columns)
+    # as text, so the wall-clock load time does not move with the session time zone
+    load_time = now.isoformat(sep=" ") if isinstance(now, dt.datetime) else now
     cols = []
     for field in spec.schema.fields:
         if field.name in present:
             cols.append(F.col(field.name).cast(field.dataType))
             continue
         default = spec.defaults.get(field.name)
-        value = F.lit(now) if default == LOAD_TIME else F.lit(default)
+        value = F.lit(load_time) if default == LOAD_TIME else F.lit(default)
         cols.append(value.cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
