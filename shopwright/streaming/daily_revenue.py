@@ -64,10 +64,15 @@ def start(orders: DataFrame, lines: DataFrame, state_dir: str, available_now: bo
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_batch(spark, results, RESULT_SCHEMA, before=batch_id)
-        merged, touched = merge_deltas(previous, batch)
-        write_batch(merged, results, batch_id)
-        write_batch(touched, updates, batch_id)
+        # both outputs read the micro-batch; keep it for the batch's duration only
+        batch.persist()
+        try:
+            previous = latest_batch(spark, results, RESULT_SCHEMA, before=batch_id)
+            merged, touched = merge_deltas(previous, batch)
+            write_batch(merged, results, batch_id)
+            write_batch(touched, updates, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         joined_lines(orders, lines)
