@@ -210,3 +210,8 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
 def partitioned_sales_export(spark: SparkSession, root: str) -> DataFrame:
     """Store the sales mart partitioned by order month; row count per written partition."""
     return publish.partitioned_sales_export(_sales(SourceTables(spark, root)), run_dir(spark, "sales_by_month"))
+
+
+def payment_timeliness(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    return analytics.payment_timeliness(t.payment_history, t.shop_orders)

@@ -388,3 +388,50 @@ SELECT o.order_id, o.total AS declared_total, l.lines_total, p.paid_total,
        COALESCE(o.total = p.paid_total, false) AS paid_match
 FROM shop_orders o LEFT JOIN l USING (order_id) LEFT JOIN p USING (order_id)
 """
+
+
+def payment_timeliness(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per payment method and month of order: distinct payments, payments stamped
+    before their order, and the whole seconds from order to payment.
+
+    Repeated payment rows count once. Only payments of existing orders with
+    both timestamps are timed; the average is an exact total over a count.
+    """
+    unique = payments.select("payment_id", "order_id", "method_id", "paid_at").dropDuplicates(["payment_id"])
+    dated = unique.join(orders.select("order_id", "ordered_at"), "order_id", "inner").where(
+        F.col("ordered_at").isNotNull()
+    )
+    delay = F.timestamp_diff("SECOND", F.col("ordered_at"), F.col("paid_at"))
+    timed = F.col("paid_at").isNotNull()
+    per_group = dated.groupBy("method_id", month_start("ordered_at").alias("month_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("payments"),
+        F.count(F.when(timed & (F.col("paid_at") < F.col("ordered_at")), 1)).cast("bigint").alias(
+            "paid_before_order"
+        ),
+        F.count(F.when(timed, 1)).cast("bigint").alias("timed_payments"),
+        F.sum(F.when(timed, delay)).cast("bigint").alias("total_delay_seconds"),
+    )
+    return per_group.withColumn(
+        "avg_delay_hours",
+        F.when(
+            F.col("timed_payments") > 0,
+            F.col("total_delay_seconds").cast("double") / F.col("timed_payments").cast("double") / 3600.0,
+        ),
+    )
+
+
+PAYMENT_TIMELINESS_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, order_id, method_id, paid_at FROM payment_history),
+d AS (SELECT p.*, o.ordered_at FROM p JOIN shop_orders o ON p.order_id = o.order_id WHERE o.ordered_at IS NOT NULL),
+g AS (
+  SELECT method_id, CAST(date_trunc('month', ordered_at) AS DATE) AS month_start,
+         CAST(COUNT(*) AS BIGINT) AS payments,
+         CAST(COUNT(*) FILTER (WHERE paid_at IS NOT NULL AND paid_at < ordered_at) AS BIGINT) AS paid_before_order,
+         CAST(COUNT(*) FILTER (WHERE paid_at IS NOT NULL) AS BIGINT) AS timed_payments,
+         CAST(SUM(date_sub('second', ordered_at, paid_at)) AS BIGINT) AS total_delay_seconds
+  FROM d GROUP BY 1, 2)
+SELECT *, CASE WHEN timed_payments > 0
+               THEN CAST(total_delay_seconds AS DOUBLE) / CAST(timed_payments AS DOUBLE) / 3600.0 END
+            AS avg_delay_hours
+FROM g
+"""

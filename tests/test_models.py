@@ -33,6 +33,7 @@ CASES = [
     (models.payment_method_mix, analytics.PAYMENT_METHOD_MIX_SQL, False),
     (models.customer_cohort_retention, analytics.CUSTOMER_COHORT_RETENTION_SQL, False),
     (models.reconcile_orders, analytics.RECONCILE_ORDERS_SQL, False),
+    (models.payment_timeliness, analytics.PAYMENT_TIMELINESS_SQL, False),
     (models.preview_users, audits.PREVIEW_USERS_SQL, True),
     (models.distinct_order_statuses, audits.DISTINCT_ORDER_STATUSES_SQL, False),
     (models.distinct_locations, audits.DISTINCT_LOCATIONS_SQL, True),
