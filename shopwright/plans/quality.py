@@ -106,17 +106,18 @@ def clean_sources(
     ).parquet(out.path("shop_orders"))
     counts = []
     for name, given in (("order_lines", lines), ("shipping_addresses", addresses), ("shop_orders", orders)):
-        rows_in = given.agg(F.count(F.lit(1)).alias("rows_in")).withColumn("table_name", F.lit(name))
-        rows_out = (
-            spark.read.parquet(out.path(name))
-            .agg(F.count(F.lit(1)).alias("rows_out"))
-            .withColumn("table_name", F.lit(name))
+        both = given.select(F.lit(1).alias("_in"), F.lit(0).alias("_out")).unionByName(
+            spark.read.parquet(out.path(name)).select(F.lit(0).alias("_in"), F.lit(1).alias("_out"))
         )
-        counts.append(rows_in.join(rows_out, "table_name"))
-    result = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return result.select(
-        "table_name", F.col("rows_in").cast("bigint"), F.col("rows_out").cast("bigint")
-    )
+        # one aggregation over both sides: no join between the two counts
+        counts.append(
+            both.agg(F.sum("_in").alias("rows_in"), F.sum("_out").alias("rows_out")).select(
+                F.lit(name).alias("table_name"),
+                F.coalesce("rows_in", F.lit(0)).cast("bigint").alias("rows_in"),
+                F.coalesce("rows_out", F.lit(0)).cast("bigint").alias("rows_out"),
+            )
+        )
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 GEOGRAPHY_AUDIT_SQL = """
