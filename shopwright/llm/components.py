@@ -1,0 +1,33 @@
+"""Connected components of a graph whose edges are rows, without a group that one task must hold."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopwright.session import shared_dir
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Rows of (node, component) for the nodes of the edges (a, b); a component is its smallest node.
+
+    Alternates two steps until nothing changes: every node ties its larger
+    neighbours, and then its smaller ones, to the smallest node around it. The paths
+    shorten by half or more each time.
+    """
+    shared_dir(edges.sparkSession)
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
+            least.select("a", F.col("low").alias("b")))
+        edges = smaller.where("a != b").distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first()
+        if now == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+        state = now
