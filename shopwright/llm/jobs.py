@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.llm import leaks, licenses, lines, mixing, near, quality, shards, tokens
+from shopwright.llm import leaks, licenses, lines, mixing, near, passages, quality, shards, suffixes, tokens
 
 SHARD_BYTES = 32 << 20
 RANKS = "byte_bpe_50k.tiktoken"
@@ -37,6 +37,11 @@ def word_count(text: Column) -> Column:
     return F.when(F.trim(text) == "", 0).otherwise(F.size(F.split(F.trim(text), r"\s+")))
 
 
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that two documents share, small changes included."""
+    return passages.shared_passages(documents(spark, root))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return near.near_duplicates(documents(spark, root), width=4, percent=85)
@@ -78,6 +83,12 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.remove_repeated_lines(documents(spark, root)).select("doc_id", "n_lines", "n_removed", "text")
 
 
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is made of 200-byte strings that occur elsewhere, and a digest of the rest."""
+    return suffixes.remove_repeats(documents(spark, root)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def license_report(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices and expressions of each document."""
     return licenses.find_licenses(documents(spark, root))

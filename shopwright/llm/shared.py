@@ -20,12 +20,12 @@ SPREAD = 8
 PACKED = "bucket int, known boolean, keys binary, owners binary, notes binary, told binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray) -> bytes:
     """Byte planes: the high bytes of small numbers become runs of zeros, which compress away."""
-    return values.astype(np.int64, copy=False).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.ascontiguousarray(values, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpack(data: bytes) -> np.ndarray:
+def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
@@ -51,14 +51,14 @@ def scatter(keys: np.ndarray, owners: np.ndarray, notes: np.ndarray, buckets: in
         found = np.flatnonzero(common)
         home = int(keys[found[0]] & 0xFFFF)
         for k, part in enumerate(np.array_split(found, min(buckets, 1 + len(found) // 10_000))):
-            rows.append(((home + k) % buckets, True, _pack(keys[part]), _pack(owners[part]), _pack(notes[part]), b""))
+            rows.append(((home + k) % buckets, True, pack(keys[part]), pack(owners[part]), pack(notes[part]), b""))
     sent = keys[first]
     bucket = ((sent.view(np.uint64) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
     by_bucket = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
     for k in np.flatnonzero(np.diff(edges)):
         part = first[by_bucket[edges[k] : edges[k + 1]]]
-        rows.append((int(k), False, _pack(keys[part]), _pack(owners[part]), _pack(notes[part]), np.packbits(common[part]).tobytes()))
+        rows.append((int(k), False, pack(keys[part]), pack(owners[part]), pack(notes[part]), np.packbits(common[part]).tobytes()))
     kinds = (pa.int32(), pa.bool_(), *[pa.binary()] * 4)
     columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
@@ -75,7 +75,7 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             _, known, *packed, told = row
-            keys, owners, notes = map(_unpack, packed)
+            keys, owners, notes = map(unpack, packed)
             if known:
                 yield _table(keys, owners, notes)
             else:

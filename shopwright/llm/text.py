@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 #: Maps A-Z to a-z and every other byte to itself.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -41,7 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
+def powers(n: int, base: np.uint64 = BASE) -> np.ndarray:
     out = np.full(n + 1, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -95,11 +95,11 @@ class Texts:
         filled = np.flatnonzero(lengths)
         total = np.concatenate(([0], np.cumsum(lengths)))
         at = np.arange(total[-1]) - np.repeat(total[:-1], lengths)
-        terms = _BYTE_VALUES[self.data[at + np.repeat(starts, lengths)]] * powers(int(lengths.max()))[at]
+        terms = BYTE_VALUES[self.data[at + np.repeat(starts, lengths)]] * powers(int(lengths.max()))[at]
         out = np.zeros(len(starts), np.uint64)
         if len(filled):
             out[filled] = np.add.reduceat(terms, total[:-1][filled])
-        return mix(out + lengths.astype(np.uint64) * _BASE)
+        return mix(out + lengths.astype(np.uint64) * BASE)
 
 
 def rolling(values: np.ndarray, width: int) -> np.ndarray:
@@ -108,11 +108,7 @@ def rolling(values: np.ndarray, width: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     up = powers(len(values))
     sums = np.concatenate((np.zeros(1, np.uint64), np.add.accumulate(values * up[:-1])))
-    return mix((sums[width:] - sums[:-width]) * powers(len(values) - width, _BASE_INVERSE))
-
-
-def rolling_bytes(data: np.ndarray, width: int) -> np.ndarray:
-    return rolling(_BYTE_VALUES[data], width)
+    return mix((sums[width:] - sums[:-width]) * powers(len(values) - width, BASE_INVERSE))
 
 
 def chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[Texts]:
