@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Packed rows per batch and partition; several, so that partitions come out even.
-SPREAD = 8
+SPREAD = 4
 PACKED = "bucket int, known boolean, keys binary, owners binary, notes binary, told binary"
 
 

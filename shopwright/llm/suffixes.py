@@ -118,26 +118,46 @@ def merged(entries: np.ndarray, told: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return entries[:, first], known, entries[:, np.repeat(known, counts) & ~told]
 
 
+class Scratch:
+    """Stored tables that last for a `with` block. Being compressed, they take less room than checkpoints."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.names: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def store(self, frame: DataFrame, bucket: str | None = None, buckets: int = 0) -> str:
+        name = f"scratch_{uuid.uuid4().hex}"
+        self.names.append(name)
+        (frame.write.bucketBy(buckets, bucket) if bucket else frame.write).saveAsTable(name)
+        return name
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        return self.spark.table(self.store(frame))
+
+
 class SuffixFamily:
     """Suffix arrays of growing size, each a stored table with one sorted array per bucket of keys.
 
-    `matches` gives the places found so far that share a suffix with another place;
-    `close` drops the tables.
+    `matches` gives the places found so far that share a suffix with another place.
     """
 
-    def __init__(self, spark: SparkSession, least: int):
-        self.spark, self.least = spark, least
+    def __init__(self, scratch: Scratch, least: int):
+        self.scratch, self.spark, self.least = scratch, scratch.spark, least
+        spark = self.spark
         self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[tuple[int, str]] = []
-        self.tables: list[str] = []
         self.found: list[DataFrame] = []
 
     def _store(self, arrays: DataFrame) -> str:
         """Both sides of a later scan lie in equal buckets, so it needs no shuffle."""
-        name = f"suffixes_{uuid.uuid4().hex}"
-        arrays.write.bucketBy(self.partitions, "bucket").saveAsTable(name)
-        self.tables.append(name)
-        return name
+        return self.scratch.store(arrays, "bucket", self.partitions)
 
     def _level(self, name: str) -> DataFrame:
         return self.spark.table(name).where("not found")
@@ -184,10 +204,6 @@ class SuffixFamily:
             out = out.unionByName(frame)
         return out.distinct()
 
-    def close(self) -> None:
-        for name in self.tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
 
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One array per bucket from the parts that the tasks sent; matches pass through."""
@@ -274,22 +290,21 @@ def remove_repeats(docs: DataFrame, least: int = 200, batches: int = 4, id_colum
     shared_dir(spark)
     rows = docs.select(F.xxhash64(docs[id_column], docs[text_column]).alias("row"), docs[id_column].alias("id"),
                        F.coalesce(docs[text_column], F.lit("")).alias("text"))
-    family = SuffixFamily(spark, least)
-    try:
-        for part in range(batches):
-            family.add(rows.where(F.pmod("row", F.lit(batches)) == part))
-        entries = family.matches().checkpoint()
-    finally:
-        family.close()
-
-    # A run whose bytes occur twice is repeated as a whole. Where a key has other runs too, their windows are compared.
-    spans = entries.groupBy("key", "span").agg(F.count("*").alias("n"), F.min(F.struct("row", "run")).alias("one")).checkpoint()
-    mixed = spans.groupBy("key").agg(F.count("*").alias("spans"), F.min("n").alias("least")).where("spans > 1 and least = 1").select("key")
-    open_runs = spans.join(mixed, "key").select("one.row", "one.run", (F.col("n") == 1).alias("open"))
-    windows = _equal_windows(rows.select("row", "text"), open_runs.checkpoint(), least)
-    twice = entries.join(spans.where("n > 1").select("key", "span"), ["key", "span"], "left_semi").select("row", "run")
-    ranges = twice.unionByName(windows.select("row", F.shiftleft("at", 32).bitwiseOR(F.col("at")).alias("run")))
-    ranges = ranges.groupBy("row").agg(F.collect_list("run").alias("runs")).checkpoint()
+    with Scratch(spark) as results:
+        with Scratch(spark) as arrays:
+            family = SuffixFamily(arrays, least)
+            for part in range(batches):
+                family.add(rows.where(F.pmod("row", F.lit(batches)) == part))
+            entries = results.keep(family.matches())
+
+        # A run whose bytes occur twice is repeated as a whole. Where a key has other runs too, their windows are compared.
+        spans = results.keep(entries.groupBy("key", "span").agg(F.count("*").alias("n"), F.min(F.struct("row", "run")).alias("one")))
+        mixed = spans.groupBy("key").agg(F.count("*").alias("spans"), F.min("n").alias("least")).where("spans > 1 and least = 1").select("key")
+        open_runs = results.keep(spans.join(mixed, "key").select("one.row", "one.run", (F.col("n") == 1).alias("open")))
+        windows = _equal_windows(rows.select("row", "text"), open_runs, least)
+        twice = entries.join(spans.where("n > 1").select("key", "span"), ["key", "span"], "left_semi").select("row", "run")
+        ranges = twice.unionByName(windows.select("row", F.shiftleft("at", 32).bitwiseOR(F.col("at")).alias("run")))
+        ranges = ranges.groupBy("row").agg(F.collect_list("run").alias("runs")).checkpoint()
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
