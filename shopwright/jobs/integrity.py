@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.plans import integrity, load
-from shopwright.session import run_dir
+from shopwright.session import state_dir
+from shopwright.sources.sinks import replace_load
 from shopwright.sources.tables import LOAD_ORDER, SourceTables
 
 
@@ -36,11 +37,12 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def _load(spark: SparkSession, root: str):
     inputs = _audited(spark, root, LOAD_ORDER)
-    return inputs, load.load_tables(spark, inputs, run_dir(spark, "load_sources"))
+    path = replace_load(spark, state_dir(spark, "load_sources", root), lambda path: load.load_tables(spark, inputs, path))
+    return inputs, load.LoadResult(path, LOAD_ORDER)
 
 
 def load_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Reload the nine source tables and return the quarantined rows with their rules."""
+    """Reload the nine source tables, replacing the previous load, and return the quarantined rows with their rules."""
     _, result = _load(spark, root)
     return load.load_sources(spark, result)
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.plans import analytics, approx, audits, marts, publish, reports, staging
-from shopwright.session import run_dir
+from shopwright.session import state_dir
+from shopwright.sources.sinks import replace_load
 from shopwright.sources.tables import SourceTables
 
 
@@ -202,14 +203,16 @@ def approx_top_products_by_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # stored models
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the six staging views and store the three marts; row count per mart."""
+    """Publish the six staging views and store the three marts in place of the previous ones; row count per mart."""
     t = SourceTables(spark, root)
-    return publish.build_marts(t, run_dir(spark, "marts"))
+    built: list[DataFrame] = []
+    replace_load(spark, state_dir(spark, "marts", root), lambda path: built.append(publish.build_marts(t, path)))
+    return built[0]
 
 
 def partitioned_sales_export(spark: SparkSession, root: str) -> DataFrame:
     """Store the sales mart partitioned by order month; row count per written partition."""
-    return publish.partitioned_sales_export(_sales(SourceTables(spark, root)), run_dir(spark, "sales_by_month"))
+    return publish.partitioned_sales_export(_sales(SourceTables(spark, root)), state_dir(spark, "sales_by_month", root))
 
 
 def payment_timeliness(spark: SparkSession, root: str) -> DataFrame:

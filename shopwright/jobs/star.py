@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopwright.plans import marts, star
 from shopwright.plans.history import SnapshotHistory
 from shopwright.sources.sinks import latest_version, write_version
-from shopwright.session import run_dir
+from shopwright.session import run_dir, state_dir
 from shopwright.sources.tables import SourceTables
 
 STAR_TABLES = ("dim_date", "dim_customer_scd1", "dim_product_scd2", "dim_geography_scd2", "fact_sales")
@@ -161,8 +161,8 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
-    """Apply catalog snapshots date by date with a durable step log, then return the dimension."""
-    history = SnapshotHistory(spark, run_dir(spark, "snapshot_history"))
+    """Apply the catalog snapshots that no earlier run has applied, date by date, then return the dimension."""
+    history = SnapshotHistory(spark, state_dir(spark, "snapshot_history", root))
     return history.run(_product_rows(SourceTables(spark, root)))
 
 
@@ -179,8 +179,8 @@ def scd2_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_time_rollup(spark: SparkSession, root: str) -> DataFrame:
-    s = _computed(spark, root)
-    return star.revenue_time_rollup(s.table("fact_sales"), s.table("dim_date"))
+    t = SourceTables(spark, root)
+    return star.revenue_time_rollup(star.dated_sales(t.order_lines, t.shop_orders), star.dim_date(t.shop_orders))
 
 
 def orders_by_geography(spark: SparkSession, root: str) -> DataFrame:
@@ -200,8 +200,9 @@ def units_by_price_version(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_mart_and_star(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
-    s = _computed(spark, root)
-    return star.reconcile_mart_and_star(marts.sales_from_sources(t.shop_orders, t.order_lines), s.table("fact_sales"))
+    return star.reconcile_mart_and_star(
+        marts.sales_from_sources(t.shop_orders, t.order_lines), star.dated_sales(t.order_lines, t.shop_orders)
+    )
 
 
 def product_price_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -81,7 +81,7 @@ def check_failures(spec: TableSpec) -> list[Column]:
 
 
 def enforce_unique(
-    df: DataFrame, keys: Sequence[str], order_by: str, max_rounds: int | None = None
+    df: DataFrame, keys: Sequence[str], order_by: str
 ) -> DataFrame:
     """Accept rows in ``order_by`` order unless a key equals that of an earlier accepted row.
 
@@ -102,15 +102,12 @@ def enforce_unique(
     base = df.select(F.col(idc), *[normalized_key(k).alias(n) for k, n in zip(keys, knames)])
     remaining = base
     decided: list[DataFrame] = []
-    rounds = 0
     while True:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"uniqueness did not settle within {max_rounds} rounds")
         cand = remaining
         for n in knames:
             # first row per key by aggregation: partial aggregation absorbs a key held by many rows
-            firsts = remaining.where(F.col(n).isNotNull()).groupBy(n).agg(F.min(idc).alias(f"{n}_first"))
+            # and stored, so that the join deals out both sides anew and can split that key
+            firsts = remaining.where(F.col(n).isNotNull()).groupBy(n).agg(F.min(idc).alias(f"{n}_first")).checkpoint()
             cand = cand.join(firsts, n, "left")
         is_first = reduce(
             lambda a, b: a & b,

@@ -50,15 +50,16 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
 def period_over_period(sales: DataFrame) -> DataFrame:
     """Monthly revenue beside the previous calendar month's, with change and growth.
 
-    Every month between the first and last sale is present; gaps count as 0.
+    Every month between the first and last sale is present; months without a sale count as 0. A
+    month whose amounts are all unknown has no revenue, as in the monthly totals.
     The window runs over one row per month, never over sales rows.
     """
     months = monthly_totals(sales)
     spine = months.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
     )
-    filled = spine.join(months, "month_start", "left").select(
-        "month_start", F.coalesce("revenue", F.lit(0).cast("decimal(38,2)")).alias("revenue")
+    filled = spine.join(months.withColumn("_sold", F.lit(True)), "month_start", "left").select(
+        "month_start", F.when(F.col("_sold"), F.col("revenue")).otherwise(F.lit(0).cast("decimal(38,2)")).alias("revenue")
     )
     w = Window.orderBy("month_start")
     prev = F.lag("revenue").over(w)
@@ -281,7 +282,7 @@ spine AS (
   SELECT CAST(unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS DATE)
          AS month_start FROM m),
 f AS (
-  SELECT spine.month_start, COALESCE(m.revenue, CAST(0 AS DECIMAL(38,2))) AS revenue
+  SELECT spine.month_start, CASE WHEN m.month_start IS NULL THEN CAST(0 AS DECIMAL(38,2)) ELSE m.revenue END AS revenue
   FROM spine LEFT JOIN m USING (month_start)),
 l AS (SELECT month_start, revenue, lag(revenue) OVER (ORDER BY month_start) AS prev FROM f)
 SELECT month_start, revenue, CAST(prev AS DECIMAL(38,2)) AS previous_revenue,

@@ -1,16 +1,17 @@
 """Resumable product history: apply catalog snapshots one date at a time.
 
 Each step merges one snapshot date into the product dimension, writes the
-new dimension to its own directory and only then appends the step to a step
+new dimension beside the last one and only then appends the step to a step
 log. A run that stops, during a step or between steps, restarts from the
-last logged step: an unlogged half-written directory is simply never read,
+last logged step: an unlogged half-written dimension is simply never read,
 and re-applying a logged date changes nothing. Dates must not go backwards.
+The log holds a checksum of each date's rows; if rows that were already applied
+have changed since, the history starts afresh.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,8 @@ STEP_SCHEMA = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
     T.StructField("dim_path", T.StringType()),
     T.StructField("max_key", T.LongType()),
+    T.StructField("history", T.LongType()),
+    T.StructField("checksum", T.StringType()),
 ])
 
 
@@ -33,54 +36,60 @@ class SnapshotHistory:
         self.state_dir = state_dir.rstrip("/")
         self.log_path = f"{self.state_dir}/steps"
 
-    def last_step(self):
-        """The last logged step as a Row (step, snapshot_date, dim_path), or None."""
+    def steps(self) -> list[Row]:
+        """The logged steps in order, one per snapshot date and history."""
         try:
-            log = self.spark.read.schema(STEP_SCHEMA).parquet(self.log_path)
-            return log.orderBy(F.col("step").desc()).first()
-        except Exception as err:  # no step logged yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+            return self.spark.read.schema(STEP_SCHEMA).parquet(self.log_path).orderBy("step").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+
+    def last_step(self):
+        """The last logged step, or None."""
+        steps = self.steps()
+        return steps[-1] if steps else None
 
     def dimension(self) -> DataFrame | None:
         last = self.last_step()
         return None if last is None else self.spark.read.parquet(last["dim_path"])
 
-    def apply(self, snapshot_date, rows: DataFrame, last=None):
+    def apply(self, snapshot_date, rows: DataFrame, last=None, afresh: bool = False, checksum: str | None = None):
         """Merge the snapshot rows of one date, persist the dimension, then log the step.
 
-        ``last`` is the last logged step when the caller already holds it.
-        Returns the new step.
+        ``last`` is the last logged step when the caller already holds it; with
+        ``afresh`` the dimension starts anew. Two folders take turns, so the last
+        dimension stays whole. Returns the new step.
         """
         last = last if last is not None else self.last_step()
+        number = 0 if last is None else last["step"] + 1
+        history = 0 if last is None else last["history"] + afresh
+        last = None if afresh else last
         if last is not None and snapshot_date < last["snapshot_date"]:
             raise ValueError(
                 f"snapshot {snapshot_date} is earlier than the last applied one, {last['snapshot_date']}"
             )
         dim = None if last is None else self.spark.read.parquet(last["dim_path"])
         merged = dim_product_scd2(rows, dim, next_key=None if last is None else last["max_key"] + 1)
-        path = f"{self.state_dir}/dims/{snapshot_date}_{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(path)
+        path = f"{self.state_dir}/dimension_{number % 2}"
+        merged.write.mode("overwrite").parquet(path)
         max_key = self.spark.read.parquet(path).agg(F.max("product_key")).first()[0]
         step = Row(
-            step=0 if last is None else last["step"] + 1, snapshot_date=snapshot_date, dim_path=path,
-            max_key=max(int(max_key), 0),
+            step=number, snapshot_date=snapshot_date, dim_path=path,
+            max_key=max(int(max_key), 0), history=history, checksum=checksum,
         )
         self.spark.createDataFrame([tuple(step)], STEP_SCHEMA).write.mode("append").parquet(self.log_path)
         return step
 
-    def run(self, rows: DataFrame, stop_after: int | None = None) -> DataFrame:
-        """Apply every snapshot date after the last logged one, in ascending order.
-
-        ``stop_after`` ends the run after that many steps, as an interrupted
-        run would; calling ``run`` again resumes.
-        """
-        last = self.last_step()
-        dates = [r[0] for r in rows.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-        pending = [d for d in dates if last is None or d > last["snapshot_date"]]
-        for i, d in enumerate(pending):
-            if stop_after is not None and i >= stop_after:
-                break
-            last = self.apply(d, rows.where(F.col("snapshot_date") == F.lit(d)), last)
+    def run(self, rows: DataFrame) -> DataFrame:
+        """Apply every snapshot date after the last logged one, in ascending order."""
+        content = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+        sums = {r[0]: r[1] for r in rows.groupBy("snapshot_date").agg(content).collect()}
+        steps = self.steps()
+        last = steps[-1] if steps else None
+        applied = {s["snapshot_date"]: s["checksum"] for s in steps if s["history"] == last["history"]}
+        afresh = any(sums.get(d) != applied.get(d) for d in {*applied, *(d for d in sums if last and d <= last["snapshot_date"])})
+        for d in sorted(d for d in sums if afresh or d not in applied):
+            last = self.apply(d, rows.where(F.col("snapshot_date") == F.lit(d)), last, afresh, sums[d])
+            afresh = False
         return self.dimension()

@@ -60,8 +60,8 @@ def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 def orphan_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key: child rows, null references and orphans.
 
-    The child is outer-joined to the parent's distinct keys once per key, and
-    the three counts come from one aggregation over that join.
+    Child rows are counted per key before the join, so a key that many rows refer
+    to crosses it once.
     """
     parts = []
     for child, fk in foreign_keys(tables):
@@ -69,13 +69,13 @@ def orphan_report(tables: Mapping[str, DataFrame]) -> DataFrame:
             tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
             .withColumn("_parent", F.lit(True))
         )
-        joined = tables[child].select(fk.column).join(parents, fk.column, "left")
+        joined = tables[child].groupBy(fk.column).agg(F.count(F.lit(1)).alias("_rows")).join(parents, fk.column, "left")
+        total = lambda wanted: F.coalesce(F.sum(F.when(wanted, F.col("_rows"))), F.lit(0)).cast("bigint")
         parts.append(
             joined.agg(
-                F.count(F.lit(1)).cast("bigint").alias("child_rows"),
-                F.count(F.when(F.col(fk.column).isNull(), 1)).cast("bigint").alias("null_refs"),
-                F.count(F.when(F.col(fk.column).isNotNull() & F.col("_parent").isNull(), 1))
-                .cast("bigint").alias("orphan_rows"),
+                total(F.lit(True)).alias("child_rows"),
+                total(F.col(fk.column).isNull()).alias("null_refs"),
+                total(F.col(fk.column).isNotNull() & F.col("_parent").isNull()).alias("orphan_rows"),
             ).select(
                 F.lit(child).alias("child_table"),
                 F.lit(fk.column).alias("fk_column"),

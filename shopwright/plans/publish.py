@@ -62,13 +62,15 @@ def partitioned_sales_export(sales: DataFrame, out: str) -> DataFrame:
     """Store sales with one partition per order month (null dates in their own).
 
     Only the months present in ``sales`` are replaced on a rerun; rows are
-    sorted by order date within each partition. Returns the row count of
-    every stored partition.
+    sorted by order date within each partition. Returns the stored row count of
+    every partition that this run wrote.
     """
     with_month = sales.withColumn("month_start", month_start("order_date"))
     overwrite_partitions(with_month, out, ("month_start",), ("order_date", "order_id"))
     stored = with_month.sparkSession.read.parquet(out)
-    return stored.groupBy("month_start").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    counts = stored.groupBy("month_start").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    written = with_month.select(F.col("month_start").alias("written")).distinct()
+    return counts.join(written, F.col("month_start").eqNullSafe(F.col("written")), "left_semi")
 
 
 BUILD_MARTS_SQL = f"""

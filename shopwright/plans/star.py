@@ -230,6 +230,13 @@ def fact_sales(
     )
 
 
+def dated_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The fact's date key and amount alone, for questions that need no other dimension."""
+    sold = lines.where(F.col("unit_price").isNotNull()).dropDuplicates(["line_id"]).select("order_id", "quantity", "unit_price")
+    dates = orders.select("order_id", F.coalesce(date_key(F.col("ordered_at").cast("date")), F.lit(UNKNOWN_KEY)).cast("int").alias("date_key"))
+    return sold.join(dates, "order_id").select("date_key", line_amount("quantity", "unit_price").alias("total_amount"))
+
+
 def scd2_integrity(dim: DataFrame, name: str, natural_key: str, key: str) -> DataFrame:
     """Versions, natural keys, overlapping keys, keys without exactly one current version,
     and misordered periods of a history dimension (Unknown row excluded).
@@ -288,22 +295,21 @@ def revenue_time_rollup(fact: DataFrame, dim_date_df: DataFrame) -> DataFrame:
 
 
 def orders_by_geography(fact: DataFrame, dim_geography: DataFrame) -> DataFrame:
-    """Distinct orders per (province, city), per province, and in total."""
-    located = (
-        fact.select("order_id", "geography_key").distinct()
-        .join(dim_geography.select("geography_key", "province", "city"), "geography_key")
-        .select("order_id", "province", "city")
-        .distinct()
-    )
+    """Distinct orders per (province, city), per province, and in total.
+
+    An order has one geography key, so counts per key add up at every level.
+    """
+    per_key = fact.select("order_id", "geography_key").distinct().groupBy("geography_key").agg(F.count(F.lit(1)).alias("orders"))
+    located = per_key.join(dim_geography.select("geography_key", "province", "city"), "geography_key")
     rolled = located.rollup("province", "city").agg(
-        F.countDistinct("order_id").cast("bigint").alias("order_count"), F.grouping_id().alias("_gid")
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("order_count"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "province").otherwise("total")
     return rolled.select(level.alias("level"), "province", "city", "order_count")
 
 
 def revenue_concentration(fact: DataFrame, dim_geography: DataFrame) -> DataFrame:
-    """Revenue per province with its share and cumulative share, largest first.
+    """Revenue per province with its share and cumulative share, largest first; without shares if the total is 0.
 
     The fact is summed per geography key before the join; the ranking window
     then runs over one row per province.
@@ -320,8 +326,8 @@ def revenue_concentration(fact: DataFrame, dim_geography: DataFrame) -> DataFram
     total = F.sum("revenue").over(Window.partitionBy(F.lit(1))).cast("double")
     return per_province.select(
         "province", "revenue",
-        (F.col("revenue").cast("double") / total).alias("share"),
-        (F.sum("revenue").over(running).cast("double") / total).alias("cumulative_share"),
+        F.try_divide(F.col("revenue").cast("double"), total).alias("share"),
+        F.try_divide(F.sum("revenue").over(running).cast("double"), total).alias("cumulative_share"),
         F.row_number().over(order).cast("int").alias("position"),
     )
 

@@ -7,6 +7,7 @@ lost executor never takes job state with it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,3 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/shopwright/{job}/{uuid.uuid4().hex}"
+
+
+def state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of ``job`` over the tables in ``source``: every run finds the last one's state."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/shopwright/{job}/{name}"

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,3 +88,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def replace_load(spark: SparkSession, base: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a folder below ``base``, then make that the current load; returns the folder.
+
+    Two folders take turns. The previous load stays whole and readable while the new
+    one is written and until the one after it, and a load that stops half-way never
+    becomes current.
+    """
+    log = f"{base.rstrip('/')}/loads"
+    try:
+        number = (spark.read.schema("number bigint").parquet(log).agg(F.max("number")).first()[0] or 0) + 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        number = 1
+    path = f"{base.rstrip('/')}/load_{number % 2}"
+    write(path)
+    spark.range(number, number + 1).toDF("number").write.mode("append").parquet(log)
+    return path

@@ -145,6 +145,27 @@ SPECS: dict[str, TableSpec] = {
         ),
         defaults={"paid_at": LOAD_TIME, "status": "Procesando"},
     ),
+    "cart_items": TableSpec(
+        "cart_items",
+        _schema(("cart_item_id", _L), ("user_id", _L), ("product_id", _L), ("quantity", _I), ("added_at", _TS)),
+        key="cart_item_id",
+        required=("quantity",),
+        foreign_keys=(
+            ForeignKey("user_id", "shoppers", "user_id"),
+            ForeignKey("product_id", "products", "product_id"),
+        ),
+        defaults={"added_at": LOAD_TIME},
+    ),
+    "order_payments": TableSpec(
+        "order_payments",
+        _schema(("order_payment_id", _L), ("order_id", _L), ("method_id", _L), ("amount_paid", MONEY)),
+        key="order_payment_id",
+        required=("amount_paid",),
+        foreign_keys=(
+            ForeignKey("order_id", "shop_orders", "order_id"),
+            ForeignKey("method_id", "payment_methods", "method_id"),
+        ),
+    ),
     "shipping_addresses": TableSpec(
         "shipping_addresses",
         _schema(
@@ -195,6 +216,8 @@ LOAD_ORDER: tuple[str, ...] = (
     "order_lines",
     "payment_history",
 )
+#: Every table of the source model; carts and amounts per payment method load last.
+FULL_LOAD_ORDER = (*LOAD_ORDER, "cart_items", "order_payments")
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -10,12 +10,35 @@ from pyspark.sql import functions as F
 from shopwright.jobs import star as jobs
 from shopwright.plans import star
 from shopwright.plans.history import SnapshotHistory
-from shopwright.session import run_dir
+from shopwright.session import run_dir, state_dir
 from shopwright.sources.tables import SourceTables
 
 NO_KEY = [c for c in star.DIM_PRODUCT_COLUMNS if c != "product_key"]
 
 
+class Stopped(Exception):
+    pass
+
+
+def _run_until(history, rows, steps):
+    """Run the history and interrupt it after that many steps."""
+    apply, done = history.apply, []
+
+    def counted(*args):
+        if len(done) == steps:
+            raise Stopped
+        done.append(args[0])
+        return apply(*args)
+
+    history.apply = counted
+    try:
+        history.run(rows)
+    except Stopped:
+        pass
+    history.apply = apply
+    return done
+
+
 def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
@@ -24,7 +47,7 @@ def test_resumed_history_equals_one_pass(spark, sf):
     rows = star.product_snapshots(*(SourceTables(spark, sf).table(n) for n in
                                     ("product_snapshots", "products", "categories")))
     history = SnapshotHistory(spark, run_dir(spark, "test_history"))
-    history.run(rows, stop_after=3)
+    _run_until(history, rows, 3)
     assert history.last_step()["step"] == 2
     keys_before = {(r.original_product_id, r.start_date): r.product_key for r in history.dimension().collect()}
     final = history.run(rows)
@@ -39,7 +62,7 @@ def test_history_refuses_an_earlier_date_and_ignores_a_replay(spark, sf):
     rows = star.product_snapshots(*(SourceTables(spark, sf).table(n) for n in
                                     ("product_snapshots", "products", "categories")))
     history = SnapshotHistory(spark, run_dir(spark, "test_history"))
-    history.run(rows, stop_after=2)
+    _run_until(history, rows, 2)
     last = history.last_step()["snapshot_date"]
     before = _rows(history.dimension(), star.DIM_PRODUCT_COLUMNS)
     history.apply(last, rows.where(F.col("snapshot_date") == F.lit(last)))
@@ -95,3 +118,33 @@ def test_type1_overwrites_in_place_and_replays_to_the_same_table(spark, sf):
     assert all(name.startswith("Nueva ") for u, (_, name) in after.items() if u != -1)
     again = star.dim_customer_scd1(renamed, second)
     assert _rows(again, second.columns) == _rows(second, second.columns)
+
+
+def test_history_job_resumes_and_starts_afresh_when_applied_rows_changed(spark, sf, monkeypatch):
+    applied = []
+    apply = SnapshotHistory.apply
+
+    def counted(self, snapshot_date, *args):
+        if len(applied) == 4:
+            raise Stopped
+        applied.append(snapshot_date)
+        return apply(self, snapshot_date, *args)
+
+    source = sf + "/."  # the same tables under a name of their own, so that no other test has applied them
+    monkeypatch.setattr(SnapshotHistory, "apply", counted)
+    with pytest.raises(Stopped):
+        jobs.resume_snapshot_history(spark, source)
+    first = applied.copy()
+    applied.clear()
+    applied.extend([None] * 5)
+    final = jobs.resume_snapshot_history(spark, source)
+    assert applied[5:] and min(applied[5:]) > max(first)
+    assert _rows(final, NO_KEY) == _rows(jobs.dim_product_scd2(spark, sf), NO_KEY)
+
+    applied[:] = [None] * 5
+    rows = star.product_snapshots(*(SourceTables(spark, sf).table(n) for n in ("product_snapshots", "products", "categories")))
+    history = SnapshotHistory(spark, state_dir(spark, "snapshot_history", source))
+    history.run(rows)
+    assert applied[5:] == []
+    history.run(rows.where(F.col("original_product_id") != 1) if "original_product_id" in rows.columns else rows.where("product_id != 1"))
+    assert applied[5:][0] == first[0]

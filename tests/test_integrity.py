@@ -53,7 +53,6 @@ def test_partition_rewrite_replaces_only_its_month(spark, sf):
     first = {r.month_start: r.row_count for r in partitioned_sales_export(sales, out).collect()}
     one_month = sales.where(F.trunc("order_date", "month") == F.lit(dt.date(2022, 3, 1))).limit(5)
     again = {r.month_start: r.row_count for r in partitioned_sales_export(one_month, out).collect()}
-    assert again[dt.date(2022, 3, 1)] == 5
-    assert {m: c for m, c in again.items() if m != dt.date(2022, 3, 1)} == {
-        m: c for m, c in first.items() if m != dt.date(2022, 3, 1)
-    }
+    assert again == {dt.date(2022, 3, 1): 5}
+    stored = {r.month_start: r["count"] for r in spark.read.parquet(out).groupBy("month_start").count().collect()}
+    assert stored == first | again
