@@ -128,9 +128,10 @@ def most_different(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndar
 
 def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int, nearest_only: bool) -> Iterator[pa.RecordBatch]:
     """Pairs within a group whose sizes and parity bits allow a link."""
-    table = pa.Table.from_batches(list(batches))
-    if not len(table):
+    held = [batch for batch in batches if len(batch)]
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     group, node, size, label = (table[name].to_numpy() for name in ("group", "set", "n", "label"))
     data = table["bits"].combine_chunks().cast(pa.large_binary())
     bits = np.frombuffer(data.buffers()[2], np.uint64).reshape(len(table), -1)
@@ -152,8 +153,11 @@ def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int, nearest_only:
         near = apart <= most_different(size[left], size[right], percent)
         left, right = left[near], right[near]
         if nearest_only and len(right):
-            right, once = np.unique(right, return_index=True)
-            left = left[once]
+            # The closest partner of each member, from either side of the pairs.
+            one, other = np.concatenate((left, right)), np.concatenate((right, left))
+            closest = np.lexsort((node[other], np.tile(apart[near], 2), one))
+            closest = closest[np.concatenate(([True], np.diff(one[closest]) != 0))]
+            left, right = np.minimum(one, other)[closest], np.maximum(one, other)[closest]
         seen.append(np.stack((node[left], node[right])))
         first = last
     pairs = np.unique(np.concatenate(seen, 1), axis=1)
@@ -227,14 +231,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
         "key", "set", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     placed = placed.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("group"), "set")
 
-    def candidates(labels: DataFrame | None) -> DataFrame:
-        nearest_only = labels is None
+    def candidates(labels: DataFrame | None, nearest_only: bool) -> DataFrame:
+        """Close pairs of sets with different labels; only groups that still hold two labels are compared."""
         known = classes.select("set", "n", "bits", F.col("set").alias("label"))
-        if not nearest_only:
+        rest = placed
+        if labels is not None:
             known = known.drop("label").join(labels.withColumnRenamed("node", "set"), "set", "left").select(
-                "set", "n", "bits", F.coalesce("component", "set").alias("label"))
+                "set", "n", "bits", F.coalesce("component", "set").alias("label")).checkpoint()
+            open_groups = placed.join(known.select("set", "label"), "set").groupBy("group").agg(
+                F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("group")
+            rest = placed.join(open_groups, "group", "left_semi")
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        grouped = placed.join(known, "set").select("group", "set", "n", "label", "bits").repartition(partitions, "group")
+        grouped = rest.join(known, "set").select("group", "set", "n", "label", "bits").repartition(partitions, "group")
         return grouped.mapInArrow(lambda batches: _close_pairs(batches, percent, nearest_only), "a bigint, b bigint").distinct().checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -243,10 +251,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
         texts = rows.join(small(chosen, 500_000), "row").dropDuplicates(["set"])
         return _verified(pairs, texts, width, percent).checkpoint()
 
-    # First each set is held against one close set per group, which joins most of a component. Then all close
-    # pairs that are still apart are compared, so no link between components is missed.
-    links = verified(candidates(None))
-    links = links.unionByName(verified(candidates(connected_components(links))))
+    # Each set is held against the closest one of every group, twice, which joins nearly all of a component. Then
+    # all close pairs that are still apart are compared, so no link between components is missed.
+    links = verified(candidates(None, True))
+    for nearest_only in (True, False):
+        links = links.unionByName(verified(candidates(connected_components(links), nearest_only)))
     labels = connected_components(links).checkpoint()
     named = classes.select("set", "id").join(labels.withColumnRenamed("node", "set"), "set", "left").select(
         "set", "id", F.coalesce("component", "set").alias("component"))
