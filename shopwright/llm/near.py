@@ -251,11 +251,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
         texts = rows.join(small(chosen, 500_000), "row").dropDuplicates(["set"])
         return _verified(pairs, texts, width, percent).checkpoint()
 
-    # Each set is held against the closest one of every group, twice, which joins nearly all of a component. Then
-    # all close pairs that are still apart are compared, so no link between components is missed.
+    # Each set is held against the closest one of every group, which joins nearly all of a component. Then all
+    # close pairs that are still apart are compared, so no link between components is missed.
     links = verified(candidates(None, True))
-    for nearest_only in (True, False):
-        links = links.unionByName(verified(candidates(connected_components(links), nearest_only)))
+    links = links.unionByName(verified(candidates(connected_components(links), False)))
     labels = connected_components(links).checkpoint()
     named = classes.select("set", "id").join(labels.withColumnRenamed("node", "set"), "set", "left").select(
         "set", "id", F.coalesce("component", "set").alias("component"))
