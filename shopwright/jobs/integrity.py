@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.plans import integrity, load
+from shopwright.plans import integrity, load, warehouse
 from shopwright.session import state_dir
 from shopwright.sources.sinks import replace_load
 from shopwright.sources.tables import LOAD_ORDER, SourceTables
@@ -55,3 +55,12 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
 def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
     inputs, result = _load(spark, root)
     return load.load_row_counts(spark, inputs, result)
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load, repair, rebuild marts and reports in place of the previous run's; revenue per month before and after the load."""
+    inputs, gazetteer = _audited(spark, root, LOAD_ORDER), SourceTables(spark, root).city_provinces
+    months: list[DataFrame] = []
+    replace_load(spark, state_dir(spark, "warehouse", root),
+                 lambda path: months.append(warehouse.refresh_warehouse(spark, inputs, gazetteer, path)))
+    return months[0]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.plans import analytics, approx, audits, marts, publish, reports, staging
+from shopwright.plans import analytics, approx, audits, carts, demand, marts, publish, reports, staging
 from shopwright.session import state_dir
 from shopwright.sources.sinks import replace_load
 from shopwright.sources.tables import SourceTables
@@ -218,3 +218,28 @@ def partitioned_sales_export(spark: SparkSession, root: str) -> DataFrame:
 def payment_timeliness(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
     return analytics.payment_timeliness(t.payment_history, t.shop_orders)
+
+
+def reconcile_payments_by_method(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    return analytics.reconcile_payments_by_method(t.order_payments, t.payment_history)
+
+
+# carts and demand
+def cart_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    return carts.cart_audit(t.cart_items, t.shoppers, t.products)
+
+
+def cart_to_order_conversion(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    return carts.cart_to_order_conversion(t.cart_items, t.shop_orders, t.order_lines)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return demand.products_bought_together(_sales(SourceTables(spark, root)))
+
+
+def stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    t = SourceTables(spark, root)
+    return demand.stock_cover(t.products, _sales(t), days=90)

@@ -436,3 +436,28 @@ SELECT *, CASE WHEN timed_payments > 0
             AS avg_delay_hours
 FROM g
 """
+
+
+def reconcile_payments_by_method(order_payments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders and methods whose recorded amounts differ from the payment history, or that only one of them has.
+
+    Both tables are stacked and summed in one aggregation, which also matches null methods with each other.
+    """
+    recorded = _dedup_by(order_payments, "order_payment_id").select(
+        "order_id", "method_id", F.col("amount_paid").alias("recorded"))
+    history = _dedup_by(payments.select("payment_id", "order_id", "method_id", "amount"), "payment_id").select(
+        "order_id", "method_id", F.col("amount").alias("history"))
+    totals = recorded.unionByName(history, allowMissingColumns=True).groupBy("order_id", "method_id").agg(
+        money_sum("recorded").alias("recorded_total"), money_sum("history").alias("history_total"))
+    return totals.where(~F.col("recorded_total").eqNullSafe(F.col("history_total")))
+
+
+RECONCILE_PAYMENTS_BY_METHOD_SQL = """
+WITH r AS (SELECT order_id, method_id, SUM(amount_paid) AS total
+           FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1, 2),
+h AS (SELECT order_id, method_id, SUM(amount) AS total FROM (SELECT DISTINCT * FROM payment_history) GROUP BY 1, 2)
+SELECT COALESCE(r.order_id, h.order_id) AS order_id, COALESCE(r.method_id, h.method_id) AS method_id,
+       CAST(r.total AS DECIMAL(38,2)) AS recorded_total, CAST(h.total AS DECIMAL(38,2)) AS history_total
+FROM r FULL JOIN h ON r.order_id = h.order_id AND r.method_id IS NOT DISTINCT FROM h.method_id
+WHERE r.total IS DISTINCT FROM h.total
+"""

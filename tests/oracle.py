@@ -13,7 +13,7 @@ import duckdb
 TABLES = (
     "categories", "payment_methods", "city_provinces", "shoppers", "products", "product_snapshots",
     "shop_orders", "order_lines", "payment_history", "shipping_addresses", "address_snapshots",
-    "product_reviews",
+    "product_reviews", "cart_items", "order_payments",
 )
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shopwright.jobs import models
-from shopwright.plans import analytics, audits, marts, reports, staging
+from shopwright.jobs import integrity, models
+from shopwright.plans import analytics, audits, carts, demand, marts, reports, staging, warehouse
 from tests.oracle import assert_same
 
 CASES = [
@@ -34,6 +34,12 @@ CASES = [
     (models.customer_cohort_retention, analytics.CUSTOMER_COHORT_RETENTION_SQL, False),
     (models.reconcile_orders, analytics.RECONCILE_ORDERS_SQL, False),
     (models.payment_timeliness, analytics.PAYMENT_TIMELINESS_SQL, False),
+    (models.reconcile_payments_by_method, analytics.RECONCILE_PAYMENTS_BY_METHOD_SQL, False),
+    (models.cart_audit, carts.CART_AUDIT_SQL, False),
+    (models.cart_to_order_conversion, carts.CART_TO_ORDER_CONVERSION_SQL, False),
+    (models.products_bought_together, demand.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    (models.stock_cover, demand.STOCK_COVER_SQL, False),
+    (integrity.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL, False),
     (models.preview_users, audits.PREVIEW_USERS_SQL, True),
     (models.distinct_order_statuses, audits.DISTINCT_ORDER_STATUSES_SQL, False),
     (models.distinct_locations, audits.DISTINCT_LOCATIONS_SQL, True),
