@@ -5,8 +5,9 @@ more differ in at most (1 - t) / (1 + t) of their sizes' sum. Each shingle is
 XOR-hashed into one of slightly more parts than that, so at least one part of a
 linked pair is untouched and has equal sketches: joining on the parts' sketches finds
 every pair. A second sketch of one parity bit per place then bounds the difference
-from below (it is never smaller than the bits that differ), and what is left is
-compared shingle by shingle.
+from below (it is never smaller than the bits that differ). In long texts so many
+shingles share a bit that this says little, so pairs are held against longer sketches,
+sized by the text, before what is left is compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -75,6 +76,24 @@ def parity_bits(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(bool).reshape(n, BITS), axis=1)
 
 
+def long_sketches(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Parity bits as above, but at least two for each shingle of the document; their number is a power of two."""
+    sketches = []
+    for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+        count = max(BITS, 1 << int(2 * (last - first)).bit_length())
+        places, flips = np.unique((shingles[first:last] >> np.uint64(20)) & np.uint64(count - 1), return_counts=True)
+        bits = np.zeros(count, bool)
+        bits[places[flips % 2 == 1].astype(np.int64)] = True
+        sketches.append(np.packbits(bits).tobytes())
+    return sketches
+
+
+def bits_apart(left: bytes, right: bytes) -> int:
+    """How many bits of two long sketches differ, the longer one folded to the length of the other."""
+    short, long = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+
+
 def band_limits(band: np.ndarray) -> np.ndarray:
     """The smallest size in each band."""
     return np.ceil(BAND ** band.astype(float) - 1e-9).astype(np.int64)
@@ -164,6 +183,29 @@ def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int, nearest_only:
     yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
+def _plausible(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs of sets (a, b) whose long sketches allow a link."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch.column(1)):
+                shingles, bounds = shingle_sets(part, width)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[part.rows], pa.array(np.diff(bounds)), pa.array(long_sketches(shingles, bounds), pa.binary())],
+                    ["set", "n", "bits"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            apart = [bits_apart(left.as_py(), right.as_py()) for left, right in zip(batch.column(4), batch.column(5), strict=True)]
+            near = np.array(apart, np.int64) <= most_different(sizes, np.zeros_like(sizes), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    drawn = texts.select("set", "text").mapInArrow(draw, "set bigint, n bigint, bits binary").dropDuplicates(["set"]).checkpoint()
+    both = pairs.join(drawn.toDF("a", "n_a", "bits_a"), "a").join(drawn.toDF("b", "n_b", "bits_b"), "b")
+    return both.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(run, "a bigint, b bigint").checkpoint()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs of sets (a, b) that are linked, by their shingles."""
     texts = texts.select("set", "text")
@@ -245,9 +287,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
         grouped = rest.join(known, "set").select("group", "set", "n", "label", "bits").repartition(partitions, "group")
         return grouped.mapInArrow(lambda batches: _close_pairs(batches, percent, nearest_only), "a bigint, b bigint").distinct().checkpoint()
 
+    def involved(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+
     def verified(pairs: DataFrame) -> DataFrame:
-        involved = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-        chosen = described.where("n > 0").join(involved, "set").groupBy("set").agg(F.min("row").alias("row")).checkpoint()
+        chosen = described.where("n > 0").join(involved(pairs), "set").groupBy("set").agg(F.min("row").alias("row")).checkpoint()
+        pairs = _plausible(pairs, rows.join(small(chosen, 500_000), "row"), width, percent)
+        chosen = chosen.join(involved(pairs), "set", "left_semi").checkpoint()
         texts = rows.join(small(chosen, 500_000), "row").dropDuplicates(["set"])
         return _verified(pairs, texts, width, percent).checkpoint()
 
