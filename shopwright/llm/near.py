@@ -266,12 +266,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     classes = described.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits"))
     members = shared_keys(rows.select("text"), sketches).select("key", F.col("owner").alias("set")).distinct().checkpoint()
 
-    crowded = members.groupBy("key").count().where(F.col("count") > BLOCK).select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")).checkpoint()
-    blocks = F.coalesce("blocks", F.lit(1))
-    block = F.pmod(F.xxhash64("set"), blocks)
-    placed = members.join(small(crowded), "key", "left").select(
-        "key", "set", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    placed = placed.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("group"), "set")
+    # Near copies agree in most of their parts, so many keys have the very same sets. One key of each kind is compared.
+    kinds = members.groupBy("key").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set")).alias("one"),
+                                       F.bit_xor(F.xxhash64("set", F.lit(1))).alias("two"))
+    kinds = kinds.groupBy("sets", "one", "two").agg(F.min("key").alias("key"))
+    blocks = F.ceil(F.col("sets") / BLOCK)
+    placed = members.join(kinds, "key").select(
+        "key", "set", F.pmod(F.xxhash64("set"), blocks).alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    placed = placed.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("group"), "set").checkpoint()
 
     def candidates(labels: DataFrame | None, nearest_only: bool) -> DataFrame:
         """Close pairs of sets with different labels; only groups that still hold two labels are compared."""
