@@ -27,7 +27,7 @@ from shopwright.session import shared_dir
 
 BITS = 1024
 #: Ratio of the sizes at the ends of a band.
-BAND = 1.5
+BAND = 2
 #: Members of one part's sketch that a task compares with each other; larger groups are cut into blocks.
 BLOCK = 2000
 PAIRS = 200_000
@@ -103,8 +103,10 @@ def part_sketches(shingles: np.ndarray, bounds: np.ndarray, similarity: float) -
     """The sketches of the parts by which each document can be found, and their documents.
 
     A document stands in the band of its own size and in the next one if a linked
-    partner may lie there. Of its parts, the ones with the fewest shingles are left
-    out as long as some untouched part is sure to remain.
+    partner may lie there. The band sets the number of parts. How many of them a linked
+    partner can touch depends on the document's own size; it keeps one more than that,
+    those with the most shingles. Of two linked documents, take the one that keeps only
+    the fuller parts: one of these is untouched, so the other one keeps it as well.
     """
     sizes = np.diff(bounds)
     own = np.floor(np.log(np.maximum(sizes, 1)) / math.log(BAND) + 1e-9).astype(np.int64)
@@ -115,10 +117,11 @@ def part_sketches(shingles: np.ndarray, bounds: np.ndarray, similarity: float) -
         docs = np.flatnonzero((sizes > 0) & (band_limits(band) * similarity <= sizes + 1e-9))
         if not len(docs):
             continue
-        differ = np.floor(2 * (band_limits(band[docs] + 1) - 1) * (1 - similarity) / (1 + similarity) + 1e-9).astype(np.int64)
-        parts = differ + 1 + -(-differ // 5)
+        lengths, largest = sizes[docs], band_limits(band[docs] + 1) - 1
+        apart = (1 - similarity) / (1 + similarity)
+        differ = np.floor((lengths + np.minimum(lengths / similarity, largest)) * apart + 1e-9).astype(np.int64)
+        parts = np.ceil(2.4 * largest * apart).astype(np.int64) + 1
         places = np.concatenate(([0], np.cumsum(parts)))
-        lengths = sizes[docs]
         total = np.concatenate(([0], np.cumsum(lengths)))
         inside = np.arange(total[-1]) - np.repeat(total[:-1] - bounds[docs], lengths)
         values = shingles[inside]
