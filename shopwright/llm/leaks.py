@@ -3,8 +3,8 @@
 Numbers, names and units are slots of a template: "Tom walks 5 km" and "Ann walks
 12 miles" have the same one. Windows of template words are hashed and joined to
 those of the benchmark. A match counts when its slots are filled consistently:
-equal values of the question must have become equal values in the document, and
-different ones different.
+equal values of the question must have become equal values in the document.
+Different ones may have become equal, as small numbers often do.
 """
 
 from __future__ import annotations
@@ -87,9 +87,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, id_
     runs = pairs.groupBy("row", "id", "item", "shift").agg(
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + (WINDOW - 1)))))).alias("n_words"))
-    one_to_one = (F.size(F.array_distinct("slots.asked")) == F.size("slots")) & (F.size(F.array_distinct("slots.seen")) == F.size("slots"))
+    consistent = F.size(F.array_distinct("slots.asked")) == F.size("slots")
     return (
-        runs.where((F.col("n_words") >= least_words) & one_to_one)
+        runs.where((F.col("n_words") >= least_words) & consistent)
         .groupBy("row", "id", "item")
         .agg(F.max("n_words").alias("n_words"), F.min(F.exists("slots", lambda p: p["asked"] != p["seen"])).alias("changed"))
         .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "row", F.col("n_words").cast("long").alias("n_words"), "changed")
