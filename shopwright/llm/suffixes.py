@@ -283,7 +283,7 @@ def remove_repeats(docs: DataFrame, least: int = 200, batches: int = 4, id_colum
     One row per document: its id, `n_bytes`, `n_removed`, `n_spans` (the maximal runs
     that went) and `kept` (binary, as a cut may split a character). All occurrences go,
     within a document too. A null text counts as empty. Rows that agree in id and text
-    count as one document and get the same answer. The documents are indexed in
+    repeat each other like any other documents. The documents are indexed in
     `batches` parts; the result does not depend on it.
     """
     spark = docs.sparkSession
@@ -304,6 +304,9 @@ def remove_repeats(docs: DataFrame, least: int = 200, batches: int = 4, id_colum
         windows = _equal_windows(rows.select("row", "text"), open_runs, least)
         twice = entries.join(spans.where("n > 1").select("key", "span"), ["key", "span"], "left_semi").select("row", "run")
         ranges = twice.unionByName(windows.select("row", F.shiftleft("at", 32).bitwiseOR(F.col("at")).alias("run")))
+        # Rows with one hash are a single document to the search, though all their windows are repeated.
+        copies = rows.groupBy("row").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).cast("long").alias("size"))
+        ranges = ranges.unionByName(copies.where(f"n > 1 and size >= {least}").select("row", (F.col("size") - least).alias("run")))
         ranges = ranges.groupBy("row").agg(F.collect_list("run").alias("runs")).checkpoint()
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
