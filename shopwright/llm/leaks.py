@@ -117,11 +117,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, id_
         part = F.slice("pairs", at, WINDOW)
         return F.forall(part, lambda p: p["fits"]) & (F.size(F.filter(part, lambda p: p["same"])) >= LEAST_EQUAL)
 
-    pairs = seen.join(small(items, 200_000), "item").select("row", "id", "item", F.transform("words", pair).alias("pairs"))
+    # Stored, as a filter above would otherwise compute the pairs anew for every window.
+    pairs = seen.join(small(items, 200_000), "item").select("row", "id", "item", F.transform("words", pair).alias("pairs")).checkpoint()
     runs = pairs.withColumn("starts", F.filter(_places("pairs"), matches)).where(F.size("starts") > 0)
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + (WINDOW - 1)))))
     runs = runs.select("row", "id", "item", F.transform(covered, lambda k: F.element_at("pairs", k)).alias("run"))
-    runs = runs.select("row", "id", "item", F.size("run").alias("n_words"), F.filter("run", lambda p: p["slot"] != "").alias("slots"))
+    runs = runs.select("row", "id", "item", F.size("run").alias("n_words"), F.filter("run", lambda p: p["slot"] != "").alias("slots")).checkpoint()
     # The first word of a sentence counts as a name only if it is one elsewhere in the question.
     names = F.transform(F.filter("slots", lambda p: p["mark"] == NAME), lambda p: p["asked"])
     bound = F.filter("slots", lambda p: (p["mark"] != OPENING) | F.array_contains(names, p["asked"]))
