@@ -1,6 +1,6 @@
 """Runnable jobs over a folder of tables: each takes (spark, root) and returns one row per finding.
 
-`root` holds documents.parquet and, for the search for leaks, benchmark.parquet.
+`root` holds documents.parquet and, for the search for leaks, benchmark.parquet; pages.parquet for web pages.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.llm import leaks, licenses, lines, mixing, near, passages, quality, shards, suffixes, tokens
+from shopwright.llm import alignment, articles, collocations, leaks, licenses, lines, mixing, near, passages, quality, shards, suffixes, tokens
 
 SHARD_BYTES = 32 << 20
 RANKS = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 #: One large source is a crawl, all others are curated; the crawl gets less than its share.
 DOMAIN_WEIGHTS = {"crawl": 0.25, "curated": 0.75, "crawl/en": 2.0, "curated/en": 2.0}
@@ -92,3 +93,28 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 def license_report(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices and expressions of each document."""
     return licenses.find_licenses(documents(spark, root))
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    texts = articles.extract_text(spark.read.parquet(f"{root}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def token_alignment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and a digest of the groups they form.
+
+    `folder` holds both vocabularies; by default it is $TOKENIZER_DIR.
+    """
+    files = []
+    for name in (BYTE_LEVEL, PIECES):
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    aligned = alignment.align(documents(spark, root), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words come together most above chance."""
+    return collocations.collocations(documents(spark, root))
