@@ -14,8 +14,10 @@ vocabularies.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,11 +28,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.llm.text import chunks
+from shopwright.llm.text import Texts, chunks
 from shopwright.session import run_dir
 
 #: Bytes of text per block.
 BLOCK_BYTES = 16 << 20
+#: Different words that a worker remembers with their tokens, some 100 bytes each.
+MOST_UNITS = 1_000_000
 ENDS = np.array([",", "|", ";", ""])
 BLOCKS = "block bigint, doc string, a binary, b binary, pairs array<bigint>, documents array<bigint>"
 ALIGNED = "doc string, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
@@ -46,6 +50,25 @@ def byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(0x100 + k): byte for k, byte in enumerate(hidden)}
 
 
+class Ragged:
+    """Runs of numbers: their values one after another, and each run's size."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.values, self.sizes = values, sizes
+
+    @property
+    def bounds(self) -> np.ndarray:
+        return np.append(0, np.cumsum(self.sizes))
+
+    def take(self, runs: np.ndarray) -> Ragged:
+        sizes = self.sizes[runs]
+        shift = self.bounds[runs] - np.append(0, np.cumsum(sizes))[:-1]
+        return Ragged(self.values[np.arange(sizes.sum()) + np.repeat(shift, sizes)], sizes)
+
+    def append(self, other: Ragged) -> Ragged:
+        return Ragged(np.append(self.values, other.values), np.append(self.sizes, other.sizes))
+
+
 class Vocabulary:
     """The bytes of each token of one tokenizer."""
 
@@ -56,9 +79,34 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.entries)
 
-    def joined(self, ids: np.ndarray) -> bytes:
-        taken = self.entries.take(pa.array(ids))
-        return taken.buffers()[2].to_pybytes() if len(ids) else b""
+    def as_list(self) -> list[bytes]:
+        return self.entries.to_pylist()
+
+    def joined(self, ids: Ragged) -> list[bytes]:
+        """The bytes of each run of tokens."""
+        data = self.entries.take(pa.array(ids.values)).buffers()[2].to_pybytes() if len(ids.values) else b""
+        ends = np.append(0, np.cumsum(self.lengths[ids.values]))[np.append(0, np.cumsum(ids.sizes))].tolist()
+        return [data[start:end] for start, end in zip(ends, ends[1:], strict=False)]
+
+
+def units(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the parts of each text between single spaces, and each text's first part.
+
+    Only a space between visible ASCII characters or letters of two bytes parts a text, as
+    other white space next to it could belong to the same token. Empty texts have no parts.
+    """
+    padded = np.concatenate(([32, 32], texts.data, [32]))
+    before, earlier, after = padded[1:-2], padded[:-3], padded[3:]
+    letter = lambda lead: (lead > 0xC2) & (lead < 0xE0)
+    visible = lambda byte: (byte > 32) & (byte < 127)
+    cut = (texts.data == 32) & (visible(before) | ((before > 127) & (before < 0xC0) & letter(earlier))) & (visible(after) | letter(after))
+    at_edge = np.unique(texts.bounds[:-1][np.diff(texts.bounds) > 0])
+    cut[at_edge] = False
+    last = texts.bounds[1:][np.diff(texts.bounds) > 0]
+    cut[last - 1] = False
+    spaces = np.flatnonzero(cut)
+    starts, ends = np.sort(np.append(at_edge, spaces + 1)), np.sort(np.append(last, spaces))
+    return starts, ends, np.searchsorted(starts, texts.bounds)
 
 
 class Tokenizers:
@@ -81,24 +129,65 @@ class Tokenizers:
         self.texts = pa.array(np.char.add(np.repeat(np.arange(max(len(self.a), len(self.b))).astype(str), 4), np.tile(ENDS, max(len(self.a), len(self.b)))),
                               pa.large_string())
 
-    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The tokens of each text on both sides; none where the tokens do not give back a space and the text."""
-        filled = [text for text in texts if text]
-        a = self.byte_level.encode_batch_fast([" " + text for text in filled], add_special_tokens=False)
-        b = self.pieces.encode(filled, num_threads=1)
-        kept = iter(zip(filled, a, b, strict=True))
-        none = np.zeros(0, np.int64)
+        crossing = re.compile(r"\S ")
+        if any(crossing.search(entry.decode(errors="replace")) for entry in self.a.as_list() + self.b.as_list()):
+            raise ValueError("texts cannot be cut before a space: a token goes on after one")
+        self.forget()
+
+    def forget(self) -> None:
+        """Empties the memory of encoded units."""
+        self.known, self.order = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.units = [Ragged(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in range(2)]
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each unit, and whether it is known."""
+        if not len(self.known):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        near = np.minimum(np.searchsorted(self.known, keys, sorter=self.order), len(self.known) - 1)
+        return self.order[near], self.known[self.order[near]] == keys
+
+    def encode(self, texts: Texts) -> list[Ragged]:
+        """The tokens of each text on both sides; none where the tokens do not give back a space and the text.
+
+        No token of either side goes on behind a word and a space, so the parts between
+        such spaces are encoded apart, each different one once.
+        """
+        starts, ends, first = units(texts)
+        keys, example, place = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
+        new = np.flatnonzero(~self._find(keys)[1])
+        if len(new):
+            if len(self.known) > MOST_UNITS:
+                self.forget()
+                new = np.arange(len(keys))
+            self._learn(texts, keys[new], starts[example[new]], ends[example[new]])
+        at = self._find(keys)[0][place]
+        # a unit that a side does not give back has no tokens there, and takes those of its text away
+        lost = np.zeros(len(texts) + 1, np.int64)
+        owner = np.repeat(np.arange(len(texts)), np.diff(first))
+        np.add.at(lost, owner[self.units[0].sizes[at] == 0], 1)
+        at, owner = at[lost[owner] == 0], owner[lost[owner] == 0]
         out = []
-        for text in texts:
-            pair = (none, none)
-            if text:
-                _, left, right = next(kept)
-                found, wanted = (np.array(left.ids, np.int64), np.array(right, np.int64)), (" " + text).encode()
-                if self.a.joined(found[0]) == wanted == self.b.joined(found[1]):
-                    pair = found
-            out.append(pair)
+        for side in self.units:
+            taken = side.take(at)
+            out.append(Ragged(taken.values, np.bincount(owner, taken.sizes, len(texts)).astype(np.int64)))
         return out
 
+    def _learn(self, texts: Texts, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data = texts.data.tobytes()
+        parts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+        names = [part.decode() for part in parts]
+        a = [found.ids for found in self.byte_level.encode_batch_fast([" " + name for name in names], add_special_tokens=False)]
+        b = self.pieces.encode(names, num_threads=1)
+        sides = [Ragged(np.fromiter(chain.from_iterable(side), np.int64), np.array([len(ids) for ids in side], np.int64)) for side in (a, b)]
+        wanted = [b" " + part for part in parts]
+        back = np.array([one == part == other for one, part, other in
+                         zip(self.a.joined(sides[0]), wanted, self.b.joined(sides[1]), strict=True)], bool)
+        for k, side in enumerate(sides):
+            kept = Ragged(side.values[np.repeat(back, side.sizes)], np.where(back, side.sizes, 0))
+            self.units[k] = self.units[k].append(kept)
+        self.known = np.append(self.known, keys)
+        self.order = np.argsort(self.known)
+
 
 @lru_cache(maxsize=1)
 def load(byte_level: bytes, pieces: bytes) -> Tokenizers:
@@ -108,10 +197,9 @@ def load(byte_level: bytes, pieces: bytes) -> Tokenizers:
 class Links:
     """The overlaps and groups of a run of documents, given their tokens on both sides."""
 
-    def __init__(self, tools: Tokenizers, encoded: list[tuple[np.ndarray, np.ndarray]]):
-        self.tools, self.documents = tools, len(encoded)
-        self.sizes = [np.array([len(pair[side]) for pair in encoded], np.int64) for side in (0, 1)]
-        self.ids = [np.concatenate([pair[side] for pair in encoded] or [np.zeros(0, np.int64)]) for side in (0, 1)]
+    def __init__(self, tools: Tokenizers, encoded: list[Ragged]):
+        self.tools, self.documents = tools, len(encoded[0].sizes)
+        self.sizes, self.ids = [side.sizes for side in encoded], [side.values for side in encoded]
         self.owner = np.repeat(np.arange(self.documents), self.sizes[0])
         # the documents lie one after another, so a byte's place tells its document as well
         ends = [np.cumsum(vocabulary.lengths[ids]) for vocabulary, ids in zip((tools.a, tools.b), self.ids, strict=True)]
@@ -129,8 +217,8 @@ class Links:
     def distinct_pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Each pair and the number of documents that hold it."""
         span = len(self.tools.a) * len(self.tools.b)
-        held = np.unique(self.owner[self.a] * span + self.pairs)
-        return np.unique(held % span, return_counts=True)
+        held = np.sort(self.owner[self.a] * span + self.pairs)
+        return np.unique(held[np.diff(held, prepend=-1) > 0] % span, return_counts=True)
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """The sum of a value of each link, by document."""
@@ -193,9 +281,11 @@ def align(docs: DataFrame, byte_level: bytes, pieces: bytes, id_column: str = "d
 
         for batch in batches:
             for run in chunks(batch.column(1)):
-                encoded = tools.encode(batch.column(1)[run.rows].to_pylist())
+                encoded = tools.encode(run)
                 parts.append(Links(tools, encoded).distinct_pairs())
-                stored = [pa.array([pair[side].astype(kinds[side]).tobytes() for pair in encoded], pa.binary()) for side in (0, 1)]
+                stored = [pa.BinaryArray.from_buffers(pa.binary(), len(run), [None, pa.py_buffer((side.bounds * kind.itemsize).astype(np.int32)),
+                                                                              pa.py_buffer(side.values.astype(kind))])
+                          for side, kind in zip(encoded, kinds, strict=True)]
                 nothing = pa.nulls(len(run), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(run), block)), batch.column(0)[run.rows], *stored, nothing, nothing], names)
                 held += len(run.data)
@@ -215,8 +305,11 @@ def align(docs: DataFrame, byte_level: bytes, pieces: bytes, id_column: str = "d
         edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1), len(sizes)]
         for first, last in zip(edges, edges[1:], strict=False):
             part = documents.slice(first, last - first)
-            sides = ([np.frombuffer(tokens, kind).astype(np.int64) for tokens in part[name].to_pylist()] for name, kind in zip("ab", kinds, strict=True))
-            links = Links(tools, list(zip(*sides, strict=True)))
+            sides = []
+            for name, kind in zip("ab", kinds, strict=True):
+                runs = part[name].to_pylist()
+                sides.append(Ragged(np.frombuffer(b"".join(runs), kind).astype(np.int64), np.array([len(run) // kind.itemsize for run in runs], np.int64)))
+            links = Links(tools, sides)
             at = np.searchsorted(pairs, links.pairs)
             columns = [*links.sizes, links.n_groups(), links.per_document(np.ones(len(at), np.int64)),
                        links.per_document(best[at].astype(np.int64)), links.per_document(found[at])]

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from shopwright.llm import alignment
 
 TEXTS = ["The cat sat.\nThe end", "naïve café  costs 12€", "", None, "has ▁ inside", "<|endoftext|> and <s> are text", " ", "x", "The cat sat.\nThe end",
-         "日本語のテキスト", "a\u0000b\ttab", "🙂" * 40, "word " * 400]
+         "日本語のテキスト", "a\u0000b\ttab", "🙂" * 40, "word " * 400, " lead", "tail ",
+         "two  spaces\u00a0 and \u00a0 hard ones \u3000 x \u2028 y\u0085 z", "él ñandú ß é", "it's 3 'll d' \t q", "a b\r\n c \x1c d", "  ", "a ▁b c"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +29,11 @@ def _plain(files, texts):
     tools = alignment.load(*files)
     out = []
     for text in texts:
-        a, b = tools.encode([text])[0]
+        a = np.array(tools.byte_level.encode(f" {text}", add_special_tokens=False).ids if text else [], int)
+        b = np.array(tools.pieces.encode(text) if text else [], int)
+        for ids, vocabulary in ((a, tools.a), (b, tools.b)):
+            if text and b"".join(vocabulary.entries[k].as_py() for k in ids.tolist()) != f" {text}".encode():
+                a = b = np.zeros(0, int)
         ranges = []
         for ids, vocabulary in ((a, tools.a), (b, tools.b)):
             at, held = 0, []
