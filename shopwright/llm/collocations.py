@@ -27,7 +27,7 @@ from shopwright.session import run_dir
 BREAKS = b".,;:!?\n\v\f\r"
 IN_WORD, IS_BREAK = ~byte_class(b" \t" + BREAKS), byte_class(BREAKS)
 #: Bytes of text per block.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 #: Phrases in one broadcast trie, some 30 bytes each; more are looked for in several passes.
 TRIE_PHRASES = 4_000_000
 WORDS = "block bigint, places binary, code int, lang string, word string, found bigint"
