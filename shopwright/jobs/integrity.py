@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.plans import integrity, load, warehouse
 from shopwright.session import state_dir
+from shopwright.sources import catalog
 from shopwright.sources.sinks import replace_load
 from shopwright.sources.tables import LOAD_ORDER, SourceTables
 
@@ -64,3 +65,8 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     replace_load(spark, state_dir(spark, "warehouse", root),
                  lambda path: months.append(warehouse.refresh_warehouse(spark, inputs, gazetteer, path)))
     return months[0]
+
+
+def create_tables(spark: SparkSession, root: str, database: str = "shop") -> DataFrame:
+    """Set up the empty database in the catalog; its tables do not depend on the rows below ``root``."""
+    return catalog.create_tables(spark, database)

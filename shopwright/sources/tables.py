@@ -269,13 +269,3 @@ STAR_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-
-def create_tables(spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None) -> list[str]:
-    """Create every source and star table below ``root`` as an empty, typed Parquet table.
-
-    Returns the names created. Existing tables of the same name are replaced.
-    """
-    wanted = schemas or {**{n: s.schema for n, s in SPECS.items()}, **STAR_SCHEMAS}
-    for name, schema in wanted.items():
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
-    return list(wanted)

@@ -1,4 +1,4 @@
-"""Sources and sinks: empty typed tables, versioned tables, views and JDBC round trips."""
+"""Sources and sinks: versioned tables, views and JDBC round trips."""
 
 from __future__ import annotations
 
@@ -7,18 +7,7 @@ import uuid
 
 from shopwright.sources.jdbc import read_jdbc, write_jdbc
 from shopwright.sources.sinks import latest_version, materialize_view, write_version
-from shopwright.sources.tables import SPECS, STAR_SCHEMAS, SourceTables, create_tables
-
-
-def test_create_tables_writes_every_table_empty_and_typed(spark):
-    root = tempfile.mkdtemp(prefix="run-")
-    names = create_tables(spark, root)
-    assert set(names) == set(SPECS) | set(STAR_SCHEMAS)
-    for name in names:
-        df = spark.read.parquet(f"{root}/{name}")
-        expected = SPECS[name].schema if name in SPECS else STAR_SCHEMAS[name]
-        assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in expected.fields]
-        assert df.count() == 0
+from shopwright.sources.tables import SPECS, SourceTables
 
 
 def test_latest_version_reads_the_newest_write(spark):
