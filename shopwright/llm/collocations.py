@@ -16,21 +16,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.llm.text import byte_class, chunks, mix
+from shopwright.llm.shared import pack, unpack
+from shopwright.llm.text import Texts, byte_class, chunks, mix
 from shopwright.operators.constraints import assign_identity
 from shopwright.session import run_dir
 
 BREAKS = b".,;:!?\n\v\f\r"
 IN_WORD, IS_BREAK = ~byte_class(b" \t" + BREAKS), byte_class(BREAKS)
-#: Bytes of text per block.
-BLOCK_BYTES = 8 << 20
+#: Bytes of text whose words are counted together, and words of a stored block.
+BLOCK_BYTES, BLOCK_WORDS = 8 << 20, 2_000_000
+#: Words that a task looks up at a time, 12 bytes each; more are numbered in several passes.
+VOCABULARY_WORDS = 8_000_000
 #: Phrases in one broadcast trie, some 30 bytes each; more are looked for in several passes.
 TRIE_PHRASES = 4_000_000
-WORDS = "block bigint, places binary, code int, lang string, word string, found bigint"
 
 
 class Trie:
@@ -100,79 +101,125 @@ class Trie:
         return np.where(states > 0, self.number[states], -1)
 
 
-def _language_keys(langs: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """For each row a number of its language, and for each of those a hash and the name."""
-    coded = langs.dictionary_encode()
-    names = coded.dictionary.to_pylist()
-    hashes = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in names], np.uint64)
-    return coded.indices.to_numpy(), hashes, names
+def _language_key(name: str) -> np.uint64:
+    return np.uint64(int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little"))
 
 
-def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of word places, and each block's distinct words with their counts.
+def _words(run: Texts, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Starts, ends and keys of all words of a lower-cased run, and each one's language; keys tell languages apart."""
+    starts, ends, first = run.words(IN_WORD)
+    coded = langs.dictionary_encode()
+    lang = np.repeat(coded.indices.to_numpy(), np.diff(first))
+    salts = np.array([_language_key(name) for name in coded.dictionary.to_pylist()], np.uint64)
+    return starts, ends, mix(run.hashes(starts, ends) ^ salts[lang]) | np.uint64(1), coded.dictionary.take(pa.array(lang))
 
-    A place holds the word's code within its block, or -1 where a piece ends.
-    """
-    names = [field.split()[0] for field in WORDS.split(", ")]
-    block, size, keys, tables = TaskContext.get().partitionId() << 32, 0, [], []
 
-    def finish() -> Iterator[pa.RecordBatch]:
-        held = np.concatenate(keys)
-        word = held != 0
-        distinct, codes, counts = np.unique(held[word], return_inverse=True, return_counts=True)
-        places = np.full(len(held), -1, np.int32)
-        places[word] = codes
-        none = [pa.nulls(1, kind) for kind in (pa.int32(), pa.string(), pa.string(), pa.int64())]
-        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([places.tobytes()], pa.binary()), *none], names)
-        known = np.concatenate([table[0] for table in tables])
-        first = np.unique(known, return_index=True)[1]
-        lang, text = (pa.concat_arrays([table[k] for table in tables]).take(pa.array(first)) for k in (1, 2))
-        for at in range(0, len(distinct), 50_000):
-            part = slice(at, at + 50_000)
-            n = len(distinct[part])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, block)), pa.nulls(n, pa.binary()), pa.array(np.arange(at, at + n, dtype=np.int32)),
-                 lang[part], text[part], pa.array(counts[part])], names)
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in a block of texts; a null word stands for all words of its language."""
+    held: list[tuple] = []
 
+    def finish() -> Iterator[pa.RecordBatch]:
+        keys, counts = (np.concatenate([part[k] for part in held]) for k in (0, 1))
+        langs, texts = (pa.concat_arrays([part[k] for part in held]) for k in (2, 3))
+        _, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        found = np.bincount(place, counts, len(first)).astype(np.int64)
+        table = pa.table({"lang": langs.take(pa.array(first)), "word": texts.take(pa.array(first)), "found": found})
+        totals = table.group_by("lang").aggregate([("found", "sum")])
+        all_words = pa.table({"lang": totals["lang"], "word": pa.nulls(len(totals), pa.string()), "found": totals["found_sum"]})
+        yield from pa.concat_tables([all_words, table]).to_batches(max_chunksize=50_000)
+        held.clear()
+
+    size = 0
     for batch in batches:
         for run in chunks(batch.column(0)):
             run = run.lowered()
-            starts, ends, first = run.words(IN_WORD)
-            owner = np.repeat(np.arange(len(run)), np.diff(first))
-            of_row, hashes, langs = _language_keys(batch.column(1)[run.rows])
-            found = mix(run.hashes(starts, ends) ^ hashes[of_row[owner]]) | np.uint64(1)
-            piece = np.cumsum(IS_BREAK[run.data])[starts] if len(starts) else starts
-            apart = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (owner[1:] != owner[:-1]))) if len(starts) else starts
-            keys.append(np.insert(found, apart, 0))
-            distinct, example = np.unique(found, return_index=True)
+            starts, ends, keys, langs = _words(run, batch.column(1)[run.rows])
+            distinct, example, counts = np.unique(keys, return_index=True, return_counts=True)
             data = run.data.tobytes()
-            texts = pa.array([data[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist(), strict=True)], pa.binary()).cast(pa.string())
-            tables.append((distinct, pa.array(langs, pa.string()).take(pa.array(of_row[owner[example]])), texts))
+            texts = pa.array([data[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist(), strict=True)], pa.binary())
+            held.append((distinct, counts, langs.take(pa.array(example)), texts.cast(pa.string())))
             size += len(run.data)
             if size >= BLOCK_BYTES:
                 yield from finish()
-                block, size, keys, tables = block + 1, 0, [], []
-    if keys:
+                size = 0
+    if held:
         yield from finish()
 
 
-def _number(places: pa.Table, numbers: pa.Table) -> pa.Table:
-    """A block as numbers of frequent words; places with another word, or between pieces, become one 0."""
-    if not len(places):
-        return pa.table({"words": pa.array([], pa.binary())})
-    codes = np.frombuffer(places["places"][0].as_py(), np.int32)
-    table = np.zeros(int(codes.max(initial=0)) + 2, np.int32)  # the last entry is for -1
-    table[numbers["code"].to_numpy()] = numbers["id"].to_numpy()
-    words = np.concatenate(([0], table[codes], [0])).astype(np.int32)
+def key_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The key of each word, with a 0 where a piece begins, and room for the words' numbers."""
+    for batch in batches:
+        for run in chunks(batch.column(0)):
+            run = run.lowered()
+            starts, _, keys, _ = _words(run, batch.column(1)[run.rows])
+            if len(keys):
+                piece = np.cumsum(IS_BREAK[run.data])[starts] + np.searchsorted(run.bounds, starts, "right")
+                keys = np.insert(keys, np.flatnonzero(np.diff(piece, prepend=-1)), 0)
+                yield pa.RecordBatch.from_arrays([pa.array([keys.tobytes()], pa.binary()), pa.array([bytes(4 * len(keys))], pa.binary())], ["keys", "words"])
+
+
+class Vocabulary:
+    """The numbers of some words, looked up by key."""
+
+    def __init__(self, langs: pa.Array, words: pa.Array, numbers: np.ndarray):
+        run = next(chunks(words, most=1 << 62))
+        coded = langs.dictionary_encode()
+        salts = np.array([_language_key(name) for name in coded.dictionary.to_pylist()], np.uint64)
+        keys = mix(run.hashes(run.bounds[:-1], run.bounds[1:]) ^ salts[coded.indices.to_numpy()]) | np.uint64(1)
+        order = np.argsort(keys)
+        self.keys, self.numbers = keys[order], numbers[order].astype(np.int32)
+
+    def fill(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                wanted = np.frombuffer(keys, np.uint64)
+                near = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+                numbers = np.where(self.keys[near] == wanted, self.numbers[near], np.frombuffer(words, np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array([keys], pa.binary()), pa.array([numbers.tobytes()], pa.binary())], ["keys", "words"])
+
+
+def trim(words: np.ndarray) -> np.ndarray:
+    """The words that have a frequent neighbour; all between two runs of them becomes one 0."""
     held = words > 0
     near = held[1:] & held[:-1]
-    kept = np.append(near, False) | np.insert(near, 0, False)  # a word without a frequent neighbour is in no phrase
-    words = np.where(kept, words, 0)
-    return pa.table({"words": pa.array([words[kept | np.insert(kept[:-1], 0, False)].tobytes()], pa.binary())})
+    kept = np.append(near, False) | np.insert(near, 0, False)
+    return np.where(kept, words, 0)[kept | np.insert(kept[:-1], 0, False)]
+
+
+def _number_texts(texts: DataFrame, words: DataFrame, folder: str) -> DataFrame:
+    """Blocks of the numbers of frequent words, as many words at a time as a task should hold."""
+    spark, size = texts.sparkSession, words.count()
+    parts = max(1, -(-size // VOCABULARY_WORDS))
+    blocks = texts.mapInArrow(key_texts, "keys binary, words binary")
+    for part in range(parts if size else 0):
+        held = words.where(F.col("id") % parts == part).select("lang", "word", "id").toArrow().combine_chunks()
+        if held.num_rows:
+            shared = spark.sparkContext.broadcast(Vocabulary(held["lang"].combine_chunks(), held["word"].combine_chunks(), held["id"].to_numpy()))
+            blocks = blocks.mapInArrow(lambda batches, shared=shared: shared.value.fill(batches), "keys binary, words binary")
+        if part < parts - 1:
+            blocks.write.parquet(f"{folder}/numbered_{part}")
+            blocks = spark.read.parquet(f"{folder}/numbered_{part}")
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                held += [trim(np.frombuffer(data, np.int32)), np.zeros(1, np.int32)]
+                if sum(map(len, held)) > BLOCK_WORDS:
+                    yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(held).tobytes()], pa.binary())], ["words"])
+                    held = []
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(held).tobytes()], pa.binary())], ["words"])
+
+    blocks.select("words").mapInArrow(finish, "words binary").write.option("compression", "zstd").parquet(f"{folder}/blocks")
+    return spark.read.parquet(f"{folder}/blocks")
 
 
-def _extensions(blocks: DataFrame, trie, length: int, part: int, parts: int) -> DataFrame:
-    """How often each next word follows each phrase of `length` words, summed over all blocks."""
+def _extensions(blocks: DataFrame, trie, length: int, part: int, parts: int, least: int, buckets: int) -> DataFrame:
+    """The next words that follow a phrase of `length` words at least `least` times, summed over all blocks.
+
+    A block's counts travel packed, sorted by key, to the task that holds their bucket.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,12 +233,27 @@ def _extensions(blocks: DataFrame, trie, length: int, part: int, parts: int) ->
                 # a rest that begins with another part's word may be frequent
                 wanted = (start >= 0) & (last > 0) & ((after >= 0) | (words[1 : len(last) + 1] % parts != part))
                 keys, found = np.unique(start[wanted] << 31 | last[wanted], return_counts=True)
-                for at in range(0, len(keys), 100_000):
-                    some = slice(at, at + 100_000)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(found[some])], ["key", "found"])
-
-    counts = blocks.mapInArrow(count, "key bigint, found bigint").groupBy("key").agg(F.sum("found").alias("found"))
-    return counts.select(F.shiftright("key", 31).alias("number"), F.col("key").bitwiseAND((1 << 31) - 1).alias("id"), "found")
+                bucket = (mix(keys.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                rows = [(k, pack(np.diff(keys[some], prepend=0)), pack(found[some])) for k in np.flatnonzero(np.diff(edges)).tolist()
+                        for some in [order[edges[k] : edges[k + 1]]]]
+                if rows:
+                    columns = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                                                     ["bucket", "keys", "found"])
+
+    def add(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(unpack(data)) for data in table["keys"].to_pylist()])
+        found = np.concatenate([unpack(data) for data in table["found"].to_pylist()])
+        distinct, place = np.unique(keys, return_inverse=True)
+        total = np.bincount(place, found, len(distinct)).astype(np.int64)
+        frequent = total >= least
+        distinct = distinct[frequent]
+        return pa.table({"number": distinct >> 31, "id": distinct & ((1 << 31) - 1), "found": total[frequent]})
+
+    return blocks.mapInArrow(count, "bucket bigint, keys binary, found binary").groupBy("bucket").applyInArrow(
+        add, "number bigint, id bigint, found bigint")
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int, lang_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
@@ -199,20 +261,16 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, lang_column: str
     spark = docs.sparkSession
     folder = run_dir(spark, "collocations")
     texts = docs.select(docs[text_column].alias("text"), F.coalesce(docs[lang_column], F.lit("und")).alias("lang"))
-    texts.mapInArrow(split, WORDS).write.option("compression", "zstd").parquet(f"{folder}/split")
-    entries = spark.read.schema(WORDS).parquet(f"{folder}/split").where("places IS NULL")
-    counts = entries.groupBy("lang", "word").agg(F.sum("found").alias("found"))
-    totals = entries.groupBy("lang").agg(F.sum("found").alias("n"))
-    common = counts.where(F.col("found") >= least).withColumn("rarity", -F.col("found"))
-    assign_identity(common, ["rarity", "lang", "word"], name="id").select(
-        F.col("id").cast("bigint").alias("id"), "lang", "word", "found").write.parquet(f"{folder}/words")
+    counts = texts.mapInArrow(count_words, "lang string, word string, found bigint").groupBy("lang", "word").agg(F.sum("found").alias("found"))
+    counts.where(F.col("word").isNull() | (F.col("found") >= least)).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    totals = counts.where("word IS NULL").select("lang", F.col("found").alias("n"))
+    common = counts.where("word IS NOT NULL").withColumn("rarity", -F.col("found"))
+    assign_identity(common, ["rarity", "lang", "word"], name="id").select("id", "lang", "word", "found").write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    numbers = entries.select("block", "code", "lang", "word").join(words, ["lang", "word"]).select("block", "code", "id")
-    places = spark.read.schema(WORDS).parquet(f"{folder}/split").where("places IS NOT NULL").select("block", "places")
-    places.groupBy("block").cogroup(numbers.groupBy("block")).applyInArrow(_number, "words binary").write.option(
-        "compression", "zstd").parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    top = words.agg(F.max("id")).first()[0] or 0
+    blocks = _number_texts(texts, words, folder)
+    held = words.agg(F.max("id"), F.sum("found")).first()
+    top, buckets = held[0] or 0, max(int(spark.conf.get("spark.sql.shuffle.partitions")), (held[1] or 0) // BLOCK_WORDS)
     phrases = words.select(F.col("id").alias("number"), F.array("id").alias("ids"), "lang", F.col("word").alias("phrase"), "found")
     levels = [phrases]
     for length in range(1, longest):
@@ -229,7 +287,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, lang_column: str
                     continue
                 columns = [column.to_numpy() for column in held.columns]
                 trie = spark.sparkContext.broadcast(Trie(np.stack(columns[1:], 1), columns[0], top))
-            grown.append(_extensions(blocks, trie, length, part, parts).where(F.col("found") >= least))
+            grown.append(_extensions(blocks, trie, length, part, parts, least, buckets))
         longer = reduce(DataFrame.unionAll, grown).join(phrases.select("number", "ids", "lang", "phrase"), "number").join(
             words.select("id", "word"), "id").select(F.concat("ids", F.array("id")).alias("ids"), "lang",
                                                      F.concat_ws(" ", "phrase", "word").alias("phrase"), "found")

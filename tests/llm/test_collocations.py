@@ -44,8 +44,9 @@ def _rows():
 def test_collocations_equal_a_plain_count(spark, monkeypatch):
     rows = _rows()
     docs = spark.createDataFrame([(*row, "x") for row in rows], "text string, lang string, found string").repartition(3)
-    for most, phrases in ((2000, collocations.TRIE_PHRASES), (7, 20)):
+    for most, phrases in ((2000, 1000), (7, 10)):
         monkeypatch.setattr(collocations, "TRIE_PHRASES", phrases)
+        monkeypatch.setattr(collocations, "VOCABULARY_WORDS", phrases)
         got = collocations.collocations(docs, least=8, most=most)
         assert sorted(tuple(r) for r in got.collect()) == _plain(rows, 8, 100, most)
     assert collocations.collocations(docs.limit(0)).count() == 0
