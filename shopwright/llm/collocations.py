@@ -27,7 +27,7 @@ from shopwright.session import run_dir
 BREAKS = b".,;:!?\n\v\f\r"
 IN_WORD, IS_BREAK = ~byte_class(b" \t" + BREAKS), byte_class(BREAKS)
 #: Bytes of text whose words are counted together, and words of a stored block.
-BLOCK_BYTES, BLOCK_WORDS = 8 << 20, 2_000_000
+BLOCK_BYTES, BLOCK_WORDS = 4 << 20, 500_000
 #: Words that a task looks up at a time, 12 bytes each; more are numbered in several passes.
 VOCABULARY_WORDS = 8_000_000
 #: Phrases in one broadcast trie, some 30 bytes each; more are looked for in several passes.
