@@ -175,26 +175,39 @@ def point_in_time_product_price(lines: DataFrame, orders: DataFrame, dim_product
     )
 
 
+def spread_heavy_users(orders: DataFrame, share: float = 0.01, parts: int = 32) -> tuple[DataFrame, DataFrame]:
+    """Orders with a ``part``, and the parts that each heavy user's orders are in.
+
+    A user with more than ``share`` of all orders is heavy, so there are fewer than
+    1 / ``share`` of them, and their list can be broadcast at any scale. Orders without a
+    user are spread likewise, as they would otherwise meet in one task.
+    """
+    least = orders.count() * share
+    heavy = orders.where(F.col("user_id").isNotNull()).groupBy("user_id").count().where(F.col("count") > least).select(
+        "user_id", F.lit(True).alias("heavy"))
+    spread = orders.join(F.broadcast(heavy), "user_id", "left").withColumn(
+        "part", F.when(F.col("heavy") | F.col("user_id").isNull(), F.pmod(F.xxhash64("order_id"), F.lit(parts))).otherwise(0)).drop("heavy")
+    return spread, heavy.select("user_id", F.expr(f"explode(sequence(1L, {parts - 1}L))").alias("part"))
+
+
 def order_keys(orders: DataFrame, dim_customer: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Per order: date, customer and geography keys as of the order date.
 
     Resolved once per order rather than per line. The geography is the
     user's address version valid on the order date with the latest start,
-    then the highest address id; ``max_by`` picks it in one aggregation.
+    then the highest address id. Each user's customer key and address versions, a
+    handful, are gathered in one row first, so orders meet them in a single join that
+    adds no rows; the orders of a heavy user are spread over several tasks.
     """
-    base = orders.select("order_id", "user_id", F.col("ordered_at").cast("date").alias("order_date"))
-    customers = dim_customer.where(F.col("customer_key") != UNKNOWN_KEY).select(
-        F.col("original_user_id").alias("user_id"), "customer_key"
-    )
-    with_customer = base.join(customers, "user_id", "left")
-    candidates = point_in_time(
-        with_customer, dim_geography, "user_id", "original_user_id", "order_date",
-        [F.col("_v.geography_key"), F.col("_v.start_date").alias("_gstart"),
-         F.col("_v.original_address_id").alias("_gaddr")],
-    )
-    picked = candidates.groupBy("order_id", "order_date", "customer_key").agg(
-        F.max_by("geography_key", F.struct("_gstart", "_gaddr")).alias("geography_key")
-    )
+    customers = dim_customer.where(F.col("customer_key") != UNKNOWN_KEY).select(F.col("original_user_id").alias("user_id"), "customer_key")
+    addresses = dim_geography.where(F.col("original_user_id") != UNKNOWN_KEY).groupBy(F.col("original_user_id").alias("user_id")).agg(
+        F.collect_list(F.struct("start_date", "original_address_id", "geography_key", "end_date")).alias("versions"))
+    users = customers.join(addresses, "user_id", "full")
+    base, copies = spread_heavy_users(orders.select("order_id", "user_id", F.col("ordered_at").cast("date").alias("order_date")))
+    placed = users.withColumn("part", F.lit(0).cast("bigint")).unionByName(users.join(F.broadcast(copies), "user_id"))
+    valid = F.filter("versions", lambda v: (v["start_date"] <= F.col("order_date")) & (v["end_date"].isNull() | (F.col("order_date") < v["end_date"])))
+    picked = base.join(placed, ["user_id", "part"], "left").groupBy("order_id", "order_date", "customer_key").agg(
+        F.max(F.array_max(valid))["geography_key"].alias("geography_key"))
     return picked.select(
         "order_id",
         F.coalesce(date_key("order_date"), F.lit(UNKNOWN_KEY)).cast("int").alias("date_key"),
