@@ -120,7 +120,7 @@ def test_type1_overwrites_in_place_and_replays_to_the_same_table(spark, sf):
     assert _rows(again, second.columns) == _rows(second, second.columns)
 
 
-def test_history_job_resumes_and_starts_afresh_when_applied_rows_changed(spark, sf, monkeypatch):
+def test_history_job_resumes_and_applies_nothing_twice(spark, sf, monkeypatch):
     applied = []
     apply = SnapshotHistory.apply
 
@@ -146,5 +146,35 @@ def test_history_job_resumes_and_starts_afresh_when_applied_rows_changed(spark,
     history = SnapshotHistory(spark, state_dir(spark, "snapshot_history", source))
     history.run(rows)
     assert applied[5:] == []
-    history.run(rows.where(F.col("original_product_id") != 1) if "original_product_id" in rows.columns else rows.where("product_id != 1"))
-    assert applied[5:][0] == first[0]
+
+
+def _catalog(spark, *rows):
+    """Made-up catalog rows of (product, date, price)."""
+    return spark.createDataFrame([(p, dt.date.fromisoformat(d), f"P{p}", None, "Hogar", price) for p, d, price in rows],
+                                 "original_product_id long, snapshot_date date, product_name string, product_description string, "
+                                 "category_name string, price string").withColumn("price", F.col("price").cast("decimal(10,2)"))
+
+
+def test_changed_rows_of_applied_dates_restate_the_history_but_keep_its_keys(spark):
+    history = SnapshotHistory(spark, run_dir(spark, "test_history"))
+    first = [(1, "2021-01-01", "10"), (2, "2021-01-01", "5"), (1, "2021-04-01", "12"), (2, "2021-04-01", "5")]
+    keys = {(r.original_product_id, r.start_date): r.product_key for r in history.run(_catalog(spark, *first)).collect()}
+    # product 2 changes its price on the last date, and product 3 appears there
+    changed = _catalog(spark, *first[:3], (2, "2021-04-01", "6"), (3, "2021-04-01", "1"), (1, "2021-07-01", "9"))
+    final = history.run(changed)
+    after = {(r.original_product_id, r.start_date): r.product_key for r in final.collect()}
+    assert {version: after[version] for version in keys} == keys
+    assert min(set(after.values()) - set(keys.values())) > max(keys.values()) and len(set(after.values())) == len(after)
+    assert _rows(final, NO_KEY) == _rows(star.dim_product_scd2(changed), NO_KEY)
+    steps = len(history.steps())
+    history.run(changed)
+    assert len(history.steps()) == steps
+
+
+def test_a_run_refuses_a_new_date_before_the_last_applied_one(spark):
+    history = SnapshotHistory(spark, run_dir(spark, "test_history"))
+    rows = [(1, "2021-01-01", "10"), (1, "2021-07-01", "12")]
+    before = _rows(history.run(_catalog(spark, *rows)), star.DIM_PRODUCT_COLUMNS)
+    with pytest.raises(ValueError, match="2021-04-01 is earlier"):
+        history.run(_catalog(spark, *rows, (1, "2021-04-01", "11")))
+    assert _rows(history.dimension(), star.DIM_PRODUCT_COLUMNS) == before
