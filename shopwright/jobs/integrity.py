@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.plans import integrity, load, warehouse
 from shopwright.session import state_dir
 from shopwright.sources import catalog
-from shopwright.sources.sinks import replace_load
+from shopwright.sources.sinks import input_state, replace_load, standing_load
 from shopwright.sources.tables import LOAD_ORDER, SourceTables
 
 
@@ -36,25 +36,30 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
     return integrity.null_profile(_audited(spark, root))
 
 
-def _load(spark: SparkSession, root: str):
-    inputs = _audited(spark, root, LOAD_ORDER)
-    path = replace_load(spark, state_dir(spark, "load_sources", root), lambda path: load.load_tables(spark, inputs, path))
+def _load(spark: SparkSession, root: str, again: bool) -> tuple[dict[str, DataFrame], load.LoadResult]:
+    """The current load of the nine tables; made anew if asked for, or if an input file has changed since."""
+    inputs, base = _audited(spark, root, LOAD_ORDER), state_dir(spark, "load_sources", root)
+    state = input_state(inputs)
+    path = None if again else standing_load(spark, base, state)
+    path = path or replace_load(spark, base, lambda path: load.load_tables(spark, inputs, path), state)
     return inputs, load.LoadResult(path, LOAD_ORDER)
 
 
 def load_sources(spark: SparkSession, root: str) -> DataFrame:
     """Reload the nine source tables, replacing the previous load, and return the quarantined rows with their rules."""
-    _, result = _load(spark, root)
+    _, result = _load(spark, root, again=True)
     return load.load_sources(spark, result)
 
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
-    _, result = _load(spark, root)
+    """Rejected rows per table and rule of the current load."""
+    _, result = _load(spark, root, again=False)
     return load.load_report(load.load_sources(spark, result))
 
 
 def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    inputs, result = _load(spark, root)
+    """Input, accepted and rejected rows per table of the current load."""
+    inputs, result = _load(spark, root, again=False)
     return load.load_row_counts(spark, inputs, result)
 
 

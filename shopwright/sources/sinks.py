@@ -6,7 +6,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -90,21 +91,42 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     )
 
 
-def replace_load(spark: SparkSession, base: str, write: Callable[[str], object]) -> str:
-    """Let ``write`` fill a folder below ``base``, then make that the current load; returns the folder.
+LOAD_LOG = "number bigint, path string, inputs string"
 
-    Two folders take turns. The previous load stays whole and readable while the new
-    one is written and until the one after it, and a load that stops half-way never
-    becomes current.
-    """
-    log = f"{base.rstrip('/')}/loads"
+
+def input_state(tables: Mapping[str, DataFrame]) -> str:
+    """A digest of the files that the tables are read from: their names, sizes and times of change."""
+    files = [df.select(F.lit(name).alias("name"), "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+             for name, df in tables.items()]
+    every = reduce(DataFrame.unionAll, files)
+    return str(every.agg(F.sum(F.xxhash64(*every.columns).cast("decimal(38,0)"))).first()[0])
+
+
+def _last_load(spark: SparkSession, base: str):
     try:
-        number = (spark.read.schema("number bigint").parquet(log).agg(F.max("number")).first()[0] or 0) + 1
+        return spark.read.schema(LOAD_LOG).parquet(f"{base.rstrip('/')}/loads").orderBy(F.desc("number")).first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        number = 1
-    path = f"{base.rstrip('/')}/load_{number % 2}"
+        return None
+
+
+def standing_load(spark: SparkSession, base: str, inputs: str) -> str | None:
+    """The folder of the current load, if it was made from just these inputs."""
+    last = _last_load(spark, base)
+    return last["path"] if last is not None and last["inputs"] == inputs else None
+
+
+def replace_load(spark: SparkSession, base: str, write: Callable[[str], object], inputs: str | None = None) -> str:
+    """Let ``write`` fill a new folder below ``base``, then make that the current load; returns the folder.
+
+    ``inputs`` is the state of what it was made from (see :func:`input_state`). Results of
+    earlier loads stay readable until someone removes their folders, and a load that stops
+    half-way never becomes current.
+    """
+    last = _last_load(spark, base)
+    path = f"{base.rstrip('/')}/load_{uuid.uuid4().hex}"
     write(path)
-    spark.range(number, number + 1).toDF("number").write.mode("append").parquet(log)
+    entry = [(1 if last is None else last["number"] + 1, path, inputs)]
+    spark.createDataFrame(entry, LOAD_LOG).coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/loads")
     return path

@@ -148,3 +148,21 @@ def test_load_matches_sql(spark, scale):
     assert_same(integrity.load_report(spark, root), root, LOAD_REPORT_SQL)
     assert_same(integrity.load_row_counts(spark, root), root, LOAD_ROW_COUNTS_SQL)
     assert_same(quality.enforce_unique_users(spark, root), root, ENFORCE_UNIQUE_USERS_SQL)
+
+
+def test_reports_read_the_standing_load_until_an_input_changes(spark, sf, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    for name in LOAD_ORDER:
+        spark.read.parquet(f"{sf}/{name}.parquet").limit(50).write.parquet(f"{root}/{name}.parquet")
+    loads = []
+    load_tables = integrity.load.load_tables
+    monkeypatch.setattr(integrity.load, "load_tables", lambda *given: loads.append(given[2]) or load_tables(*given))
+    first = integrity.load_sources(spark, root)
+    before = Counter(map(str, first.collect()))
+    assert integrity.load_row_counts(spark, root).agg({"input_rows": "sum"}).first()[0] > 0 and len(loads) == 1
+    spark.read.parquet(f"{sf}/categories.parquet").limit(1).write.mode("append").parquet(f"{root}/categories.parquet")
+    spark.catalog.refreshByPath(root)
+    integrity.load_report(spark, root).collect()
+    integrity.load_sources(spark, root)
+    assert len(set(loads)) == 3
+    assert Counter(map(str, first.collect())) == before
