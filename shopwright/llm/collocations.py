@@ -186,33 +186,40 @@ def trim(words: np.ndarray) -> np.ndarray:
     return np.where(kept, words, 0)[kept | np.insert(kept[:-1], 0, False)]
 
 
+def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts' words without what is in no phrase, many texts to a block."""
+    held: list[np.ndarray] = []
+    size = 0
+    for batch in batches:
+        for data in batch.column(1):
+            words = trim(np.frombuffer(data.as_buffer(), np.int32))
+            held += [words, np.zeros(1, np.int32)]
+            size += len(words) + 1
+            if size > BLOCK_WORDS:
+                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(held).tobytes()], pa.binary())], ["words"])
+                held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(held).tobytes()], pa.binary())], ["words"])
+
+
 def _number_texts(texts: DataFrame, words: DataFrame, folder: str) -> DataFrame:
     """Blocks of the numbers of frequent words, as many words at a time as a task should hold."""
     spark, size = texts.sparkSession, words.count()
     parts = max(1, -(-size // VOCABULARY_WORDS))
-    blocks = texts.mapInArrow(key_texts, "keys binary, words binary")
-    for part in range(parts if size else 0):
+    frame, first = texts, key_texts
+    for part in range(parts):
         held = words.where(F.col("id") % parts == part).select("lang", "word", "id").toArrow().combine_chunks()
+        fill = iter
         if held.num_rows:
             shared = spark.sparkContext.broadcast(Vocabulary(held["lang"].combine_chunks(), held["word"].combine_chunks(), held["id"].to_numpy()))
-            blocks = blocks.mapInArrow(lambda batches, shared=shared: shared.value.fill(batches), "keys binary, words binary")
-        if part < parts - 1:
-            blocks.write.parquet(f"{folder}/numbered_{part}")
-            blocks = spark.read.parquet(f"{folder}/numbered_{part}")
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            for data in batch.column(0).to_pylist():
-                held += [trim(np.frombuffer(data, np.int32)), np.zeros(1, np.int32)]
-                if sum(map(len, held)) > BLOCK_WORDS:
-                    yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(held).tobytes()], pa.binary())], ["words"])
-                    held = []
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(held).tobytes()], pa.binary())], ["words"])
-
-    blocks.select("words").mapInArrow(finish, "words binary").write.option("compression", "zstd").parquet(f"{folder}/blocks")
-    return spark.read.parquet(f"{folder}/blocks")
+            fill = lambda batches, shared=shared: shared.value.fill(batches)
+        last = part == parts - 1
+        # one Python worker does all steps on a batch
+        run = lambda batches, first=first, fill=fill, then=join_blocks if last else iter: then(fill(first(batches)))
+        path = f"{folder}/blocks" if last else f"{folder}/numbered_{part}"
+        frame.mapInArrow(run, "words binary" if last else "keys binary, words binary").write.option("compression", "zstd").parquet(path)
+        frame, first = spark.read.parquet(path), iter
+    return frame
 
 
 def _extensions(blocks: DataFrame, trie, length: int, part: int, parts: int, least: int, buckets: int) -> DataFrame:
