@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.plans import analytics, approx, audits, carts, demand, marts, publish, reports, staging
-from shopwright.session import state_dir
+from shopwright.plans import analytics, approx, audits, carts, demand, marts, patterns, publish, reports, staging
+from shopwright.session import shared_dir, state_dir
 from shopwright.sources.sinks import replace_load
 from shopwright.sources.tables import SourceTables
 
@@ -243,3 +243,13 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 def stock_cover(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
     return demand.stock_cover(t.products, _sales(t), days=90)
+
+
+def customer_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return patterns.customer_value_scores(customer_order_history(spark, root))
+
+
+def revenue_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return patterns.revenue_seasonality(category_monthly_revenue(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shopwright.jobs import integrity, models
-from shopwright.plans import analytics, audits, carts, demand, marts, reports, staging, warehouse
+from shopwright.plans import analytics, audits, carts, demand, marts, patterns, reports, staging, warehouse
 from tests.oracle import assert_same
 
 CASES = [
@@ -35,6 +35,8 @@ CASES = [
     (models.reconcile_orders, analytics.RECONCILE_ORDERS_SQL, False),
     (models.payment_timeliness, analytics.PAYMENT_TIMELINESS_SQL, False),
     (models.reconcile_payments_by_method, analytics.RECONCILE_PAYMENTS_BY_METHOD_SQL, False),
+    (models.customer_value_scores, patterns.CUSTOMER_VALUE_SCORES_SQL, False),
+    (models.revenue_seasonality, patterns.REVENUE_SEASONALITY_SQL, False),
     (models.cart_audit, carts.CART_AUDIT_SQL, False),
     (models.cart_to_order_conversion, carts.CART_TO_ORDER_CONVERSION_SQL, False),
     (models.products_bought_together, demand.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
