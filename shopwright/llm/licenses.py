@@ -167,9 +167,13 @@ def scan(text: bytes, phrases: ahocorasick.Automaton) -> tuple:
     words = text.translate(WORD_BYTES).split()
     joined = b" ".join([b"", *words, b""]).decode("latin-1")
     starts, base, labels, tagged = [], set(), set(), False
+    at = number = 0  # a place in `joined` and the words before it
     for end, phrase in phrases.iter(joined):
         if phrase in NOTICES:
-            starts.append(joined.count(" ", 0, end - len(phrase)) - 1)
+            start = end - len(phrase)
+            number += joined.count(" ", at, start) if start >= at else -joined.count(" ", start, at)
+            at = start
+            starts.append(number - 1)
             base.add(NOTICES[phrase])
         elif phrase == TAG:
             tagged = True
