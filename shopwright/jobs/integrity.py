@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.plans import integrity, load, warehouse
-from shopwright.session import state_dir
+from shopwright.plans import deliveries, integrity, load, warehouse
+from shopwright.session import run_dir, state_dir
 from shopwright.sources import catalog
 from shopwright.sources.sinks import input_state, replace_load, standing_load
 from shopwright.sources.tables import LOAD_ORDER, SourceTables
@@ -72,6 +72,13 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return months[0]
 
 
+def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load orders, lines and payments in four deliveries; what loaded and what waited in each."""
+    t = SourceTables(spark, root)
+    children = {"order_lines": t.order_lines, "payment_history": t.payment_history}
+    return deliveries.incremental_load(spark, t.shop_orders, children, run_dir(spark, "deliveries"))
+
+
 def create_tables(spark: SparkSession, root: str, database: str = "shop") -> DataFrame:
     """Set up the empty database in the catalog; its tables do not depend on the rows below ``root``."""
     return catalog.create_tables(spark, database)

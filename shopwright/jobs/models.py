@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.plans import analytics, approx, audits, carts, demand, marts, patterns, publish, reports, staging
+from shopwright.plans import analytics, approx, audits, carts, demand, marts, offers, patterns, publish, reports, staging
 from shopwright.session import shared_dir, state_dir
 from shopwright.sources.sinks import replace_load
 from shopwright.sources.tables import SourceTables
@@ -253,3 +253,10 @@ def customer_value_scores(spark: SparkSession, root: str) -> DataFrame:
 def revenue_seasonality(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)
     return patterns.revenue_seasonality(category_monthly_revenue(spark, root))
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each buyer, learned from all sales but those of the last 90 days."""
+    shared_dir(spark)
+    t = SourceTables(spark, root)
+    return offers.recommend_products(offers.past_purchases(_sales(t), t.shoppers, days=90), t.products, k=10)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.operators.constraints import assign_identity, enforce_unique
-from shopwright.plans import quality
-from shopwright.session import run_dir
+from shopwright.plans import customers, quality
+from shopwright.session import run_dir, state_dir
+from shopwright.sources.sinks import replace_load
 from shopwright.sources.tables import SourceTables
 
 
@@ -60,3 +61,13 @@ def order_status_normalization(spark: SparkSession, root: str) -> DataFrame:
 def address_repair_impact(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
     return quality.address_repair_impact(t.shipping_addresses, t.city_provinces)
+
+
+def merge_duplicate_shoppers(spark: SparkSession, root: str) -> DataFrame:
+    """Merge accounts that share a national id or email, in place of the last merge; every account with its customer."""
+    t = SourceTables(spark, root)
+    owned = {name: t.table(name) for name in ("shop_orders", "shipping_addresses", "product_reviews", "cart_items")}
+    merged: list[DataFrame] = []
+    replace_load(spark, state_dir(spark, "merged_customers", root),
+                 lambda path: merged.append(customers.merge_duplicate_shoppers(t.shoppers, owned, path)))
+    return merged[0]
