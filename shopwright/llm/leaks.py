@@ -84,8 +84,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, id_
     """Pairs of a document and a benchmark item that it holds.
 
     Columns: the two ids, `row` (a hash of the document's id and text), `n_words`,
-    the template words that they share in one run, and `changed`, whether a slot has
-    another value. Runs under `least_words` words do not count; it must be at least 8.
+    the template words of the longest run that they share, and `changed`, whether a slot
+    has another value in every such run. Separate runs do not add up. Runs under `least_words` words do not count; it must be at least 8.
     Where nearly all words are slots, only equal values count. Null or short texts and items match
     nothing. Rows that agree in id and text give one row per item.
     """
@@ -120,8 +120,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, id_
     # Stored, as a filter above would otherwise compute the pairs anew for every window.
     pairs = seen.join(small(items, 200_000), "item").select("row", "id", "item", F.transform("words", pair).alias("pairs")).checkpoint()
     runs = pairs.withColumn("starts", F.filter(_places("pairs"), matches)).where(F.size("starts") > 0)
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + (WINDOW - 1)))))
-    runs = runs.select("row", "id", "item", F.transform(covered, lambda k: F.element_at("pairs", k)).alias("run"))
+    # Windows that overlap or touch form one run; a wider gap begins the next.
+    firsts = F.filter("starts", lambda at, k: F.coalesce(at - F.get("starts", k - 1) > WINDOW, F.lit(True)))
+    lasts = F.filter("starts", lambda at, k: F.coalesce(F.get("starts", k + 1) - at > WINDOW, F.lit(True)))
+    runs = runs.select("row", "id", "item", "pairs", F.explode(F.arrays_zip(firsts.alias("first"), lasts.alias("last"))).alias("r"))
+    runs = runs.select("row", "id", "item", F.slice("pairs", F.col("r.first"), F.col("r.last") - F.col("r.first") + WINDOW).alias("run"))
     runs = runs.select("row", "id", "item", F.size("run").alias("n_words"), F.filter("run", lambda p: p["slot"] != "").alias("slots")).checkpoint()
     # The first word of a sentence counts as a name only if it is one elsewhere in the question.
     names = F.transform(F.filter("slots", lambda p: p["mark"] == NAME), lambda p: p["asked"])

@@ -50,6 +50,11 @@ IDENTIFIERS = {
     "isc": "isc",
     "zlib": "zlib",
     "unlicense": "unlicense",
+    "0bsd": "bsd",
+    "bsl": "boost",
+    "epl": "epl",
+    "cddl": "cddl",
+    "eupl": "eupl",
     "cc0": "cc0",
     "cc-by-nc": "cc-by-nc",
     "cc-by-nd": "cc-by-nd",
@@ -64,12 +69,16 @@ FREEDOM = {
     "isc": 1.0,
     "zlib": 1.0,
     "unlicense": 1.0,
+    "boost": 1.0,
     "cc0": 1.0,
     "cc-by": 0.9,
     "mpl": 0.7,
+    "epl": 0.6,
+    "cddl": 0.6,
     "lgpl": 0.6,
     "cc-by-sa": 0.5,
     "gpl": 0.4,
+    "eupl": 0.4,
     "agpl": 0.3,
     "cc-by-nd": 0.2,
     "cc-by-nc": 0.2,
@@ -89,20 +98,23 @@ SCHEMA = ("n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
 
 
 def label_of(identifier: str) -> str | None:
-    """The label of an identifier such as GPL-2.0-or-later, or None for one that is not known."""
-    name = identifier.lower().rstrip("+")
+    """The label of an identifier such as GPL-2.0-or-later, or None for a word of prose.
+
+    An unknown name with a hyphen or a digit, such as LicenseRef-Shop, is its own label.
+    """
+    whole = name = identifier.lower().rstrip("+.:-")
     while name and name not in IDENTIFIERS:
         name = name.rpartition("-")[0]
-    return IDENTIFIERS.get(name)
+    return IDENTIFIERS.get(name) or (whole if re.search(r"[-\d]", whole) else None)
 
 
 def evaluate(expression: str) -> tuple[set[str], float, str] | None:
     """Labels, freedom and the read part of a licence expression.
 
     OR lets the user choose, so the freest side counts; AND binds to both, so the
-    strictest does; WITH eases the licence before it. Reading stops at the first
+    strictest does; WITH eases the licence before it. An unknown licence grants nothing. Reading stops at the first
     token that cannot continue the expression, as prose may follow; an expression
-    that is then incomplete or names no known licence gives None.
+    that is then incomplete or names no licence gives None.
     """
     values: list[tuple[set[str], float]] = []
     operators: list[str] = []
@@ -129,7 +141,7 @@ def evaluate(expression: str) -> tuple[set[str], float, str] | None:
             label = label_of(token)
             if token == ")" or word in PRECEDENCE or (label is None and not exception):
                 break
-            values.append((set(), 0.0) if exception else ({label}, FREEDOM[label]))
+            values.append((set(), 0.0) if exception else ({label}, FREEDOM.get(label, 0.0)))
             operand_next = False
         elif token == ")":
             if not depth:

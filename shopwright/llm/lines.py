@@ -1,7 +1,8 @@
 """Removal of repeated passages of three lines or more, across a whole corpus.
 
 Every three consecutive lines with text form a window. Of a window that occurs more
-than once anywhere, only the first occurrence stays: later ones lose their lines.
+than once anywhere, later occurrences lose their lines. Where they overlap the first one,
+as in five equal lines, it loses the lines that it shares with them.
 Windows overlap, so a passage of any length goes as a whole, while a single common
 line stays where its neighbours differ.
 """
@@ -37,14 +38,14 @@ def _windows(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with all their columns, the text cleaned, and `n_lines` and `n_removed`.
 
-    The first occurrence is the one with the smallest id, then the earliest in its
+    Columns of these two names in the documents give way to them. The first occurrence is the one with the smallest id, then the earliest in its
     document. Lines are compared without surrounding spaces; lines without text
     are in no window and stay. Rows that agree in id and text lose the same lines.
     A null text stays null and has 0 lines; a document that loses every line keeps an
     empty text.
     """
     shared_dir(docs.sparkSession)
-    rows = docs.select(F.struct(*docs.columns).alias("document"), docs[id_column].alias("id"), docs[text_column].alias("text"),
+    rows = docs.select(F.struct(*docs.drop("n_lines", "n_removed").columns).alias("document"), docs[id_column].alias("id"), docs[text_column].alias("text"),
                        F.xxhash64(docs[id_column], docs[text_column]).alias("row"))
     windows = _windows(rows)
     place = F.struct("id", "row", "at")

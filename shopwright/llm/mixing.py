@@ -61,8 +61,11 @@ def leaf_budgets(leaves: DataFrame, depth: int, weights: Mapping[str, float], to
 
 
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, float], size: Column, tokens: float | None = None,
-        epochs: int = 2, seed: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The chosen documents with all their columns and `copies`, how often each is to be used.
+        epochs: int = 2, seed: int = 0, id_column: str = "doc_id", text_column: str = "text",
+        copies_column: str = "copies") -> DataFrame:
+    """The chosen documents with all their columns and `copies_column`, how often each is to be used.
+
+    A column of that name in the documents gives way to it.
 
     `levels` names the tree's levels from the top with a column for each, `size`
     counts a document's tokens, and `tokens` is the budget, by default as many as
@@ -73,7 +76,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, flo
     """
     shared_dir(docs.sparkSession)
     parts = (F.replace(F.coalesce(level.cast("string"), F.lit("")), F.lit("/"), F.lit("%2F")) for level in levels.values())
-    rows = docs.select(F.struct(*docs.columns).alias("document"), F.concat_ws("/", *parts).alias("leaf"),
+    rows = docs.select(F.struct(*docs.drop(copies_column).columns).alias("document"), F.concat_ws("/", *parts).alias("leaf"),
                        F.coalesce(size, F.lit(0)).cast("long").alias("size"),
                        F.xxhash64(F.lit(seed), docs[id_column], docs[text_column]).alias("draw")).where("size > 0")
     sizes = rows.drop("document").checkpoint()
@@ -106,10 +109,11 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[str, flo
     )
     within = (slot < F.col("last_slot")) | ((slot == F.col("last_slot")) & (order <= F.col("cut")))
     copies = F.col("full_epochs") + F.when(within, 1).otherwise(0)
-    return rows.join(small(plan), "leaf").select("document", copies.alias("copies")).where("copies > 0").select("document.*", "copies")
+    return rows.join(small(plan), "leaf").select("document", copies.alias("copies")).where("copies > 0").select(
+        "document.*", F.col("copies").alias(copies_column))
 
 
-def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """Each row as often as its `copies` say, without that column."""
-    columns = [name for name in mixed.columns if name != "copies"]
-    return mixed.withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies").cast("int")))).select(*columns)
+def repeat_copies(mixed: DataFrame, copies_column: str = "copies") -> DataFrame:
+    """Each row as often as its `copies_column` says, without that column."""
+    times = F.explode(F.array_repeat(copies_column, F.col(copies_column).cast("int")))
+    return mixed.withColumn(copies_column, times).drop(copies_column)

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.llm.components import connected_components
 from shopwright.llm.shared import shared_keys
 from shopwright.llm.text import Texts, chunks, mix, rolling, small
+from shopwright.operators.components import connected_components
 from shopwright.session import shared_dir
 
 BITS = 1024
@@ -233,15 +233,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return both.mapInArrow(run, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its id, `n_shingles` and `component_id`.
-
-    Documents are linked when their sets of `width`-word shingles have a Jaccard
-    similarity of `percent` or more; `component_id` is the smallest id that a
-    document reaches by links. Documents without words are linked with nothing. The
-    ids must be integers; rows with a null id take part but lend no name, so a
-    component of such rows alone has the id null. Repeated rows are alike in all.
-    """
+def _grouped(docs: DataFrame, width: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """Per document (row, id, n, component, component_id): `row` hashes its id and text, `component` is any key of its group."""
     shared_dir(docs.sparkSession)
     rows = docs.select(F.xxhash64(docs[id_column], docs[text_column]).alias("row"), docs[id_column].cast("long").alias("id"),
                        docs[text_column].alias("text"))
@@ -310,16 +303,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     named = classes.select("set", "id").join(labels.withColumnRenamed("node", "set"), "set", "left").select(
         "set", "id", F.coalesce("component", "set").alias("component"))
     names = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = named.join(names, "component").select("set", "component_id").checkpoint()
+    named = named.join(names, "component").select("set", "component", "component_id").checkpoint()
     return described.join(named, "set", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+        "row", "id", "n", "component", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: its id, `n_shingles` and `component_id`.
+
+    Documents are linked when their sets of `width`-word shingles have a Jaccard
+    similarity of `percent` or more; `component_id` is the smallest id that a
+    document reaches by links. Documents without words are linked with nothing. The
+    ids must be integers; rows with a null id take part but lend no name, so a
+    component of such rows alone has the id null. Repeated rows are alike in all.
+    """
+    found = _grouped(docs, width, percent, id_column, text_column)
+    return found.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents, with all their columns, less those that are linked with one of a smaller id.
+    """One document of each group of near duplicates, with all its columns: the one with the smallest id.
 
-    Rows that repeat the id of a kept document stay, and so do rows with a null id.
+    Documents without words all stay. Ids may repeat: each row is judged by its own text. Rows
+    that agree in id and text cannot be told apart and stay or go together. A null id comes last.
     """
-    found = near_duplicates(docs, width, percent, id_column, text_column)
-    dropped = found.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct().checkpoint()
-    return docs.join(small(dropped, 500_000), id_column, "left_anti")
+    found = _grouped(docs, width, percent, id_column, text_column).where("n > 0").select("row", "id", "component").checkpoint()
+    kept = found.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first"))
+    dropped = found.select("row").distinct().join(kept.select("first.row"), "row", "left_anti").checkpoint()
+    dropped = small(dropped, 500_000)
+    return docs.join(dropped, F.xxhash64(docs[id_column], docs[text_column]) == dropped["row"], "left_anti")

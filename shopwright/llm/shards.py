@@ -56,7 +56,7 @@ def directory(sizes: DataFrame, most_bytes: int) -> DataFrame:
 def assign_shards(docs: DataFrame, most_bytes: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with all their columns, `shard` and `n_bytes`, the bytes of the text.
 
-    A null text has 0 bytes. Rows that agree in id and text cannot be told apart and
+    Columns of these names in the documents give way to them. A null text has 0 bytes. Rows that agree in id and text cannot be told apart and
     share a shard, even above the limit; so does a text that alone exceeds it. An empty table has
     no shards.
     """
@@ -64,7 +64,7 @@ def assign_shards(docs: DataFrame, most_bytes: int, id_column: str = "doc_id", t
     shared_dir(spark)
     bits = F.lpad(F.conv(F.hex(F.xxhash64(docs[id_column], docs[text_column])), 16, 2), HASH_BITS, "0")
     n_bytes = F.coalesce(F.octet_length(docs[text_column]), F.lit(0)).cast("long")
-    rows = docs.select(F.struct(*docs.columns).alias("document"), bits.alias("bits"), n_bytes.alias("n_bytes"))
+    rows = docs.select(F.struct(*docs.drop("shard", "n_bytes").columns).alias("document"), bits.alias("bits"), n_bytes.alias("n_bytes"))
     shards = directory(rows.select("bits", "n_bytes").checkpoint(), most_bytes).select("shard").checkpoint()
     # Each document meets the few shards that share the shortest prefix, and starts with exactly one of them.
     shortest = shards.agg(F.min(F.length("shard"))).first()[0] or 0

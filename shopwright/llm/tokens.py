@@ -8,6 +8,7 @@ then tells the section that it belongs to.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame
 
 #: How texts are cut into pieces before their bytes are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer runs of white space are encoded apart: the pattern would need a stack as deep as the run is long.
+LONG_SPACE = 10_000
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RULES = ("first", "largest")
 SECTION = pa.struct([("field", pa.string()), ("line", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -37,6 +41,21 @@ def encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={}), lengths
 
 
+def encode(encoding: tiktoken.Encoding, text: str, longest: int = LONG_SPACE) -> list[int]:
+    """The tokens of a text, however long its runs of white space.
+
+    The pattern makes one piece of a run, less its last character if more text follows, so cutting
+    there changes no token.
+    """
+    out, at = [], 0
+    for run in re.finditer(f"[{WHITE_SPACE}]{{{longest},}}", text):
+        end = run.end() - (run.end() < len(text))
+        out += encoding.encode_ordinary(text[at : run.start()])
+        out += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return out + encoding.encode_ordinary(text[at:])
+
+
 def attribute(lengths: np.ndarray, starts: np.ndarray, rule: str = "first") -> tuple[np.ndarray, int]:
     """Tokens per section, and how many tokens cross a boundary.
 
@@ -77,7 +96,7 @@ def count_tokens(docs: DataFrame, ranks: bytes, fields: Sequence[str] = ("text",
             for values in zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True):
                 values = [value or "" for value in values]
                 text = "\n".join(values)
-                tokens = np.array(encoding.encode_ordinary(text), np.int64)
+                tokens = np.array(encode(encoding, text), np.int64)
                 data = np.frombuffer(text.encode(), np.uint8)
                 starts = np.concatenate(([0], np.flatnonzero(data == 10) + 1))
                 per_section, crossing = attribute(sizes[tokens], starts, rule)
