@@ -29,8 +29,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sources in their target weights; a document of a scarce source can come twice."""
-    mixed = mixing.mix(docs, jobs.mixing_levels(docs), jobs.DOMAIN_WEIGHTS, jobs.word_count(docs["text"]))
-    return mixing.repeat_copies(mixed)
+    copies = "_".join(["copies", *docs.columns])  # longer than any name in the documents
+    mixed = mixing.mix(docs, jobs.mixing_levels(docs), jobs.DOMAIN_WEIGHTS, jobs.word_count(docs["text"]), copies_column=copies)
+    return mixing.repeat_copies(mixed, copies)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
