@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.operators.constraints import assign_identity, enforce_unique
 from shopwright.plans import customers, quality
-from shopwright.session import run_dir, state_dir
-from shopwright.sources.sinks import replace_load
+from shopwright.session import state_dir
+from shopwright.sources.sinks import current_load, replace_load
 from shopwright.sources.tables import SourceTables
 
 
@@ -32,12 +32,20 @@ def drop_orphan_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Write cleaned lines, repaired addresses and orders with recomputed totals."""
+    """Write cleaned lines, repaired addresses and orders with recomputed totals, in place of the last cleaning's."""
     t = SourceTables(spark, root)
-    return quality.clean_sources(
-        spark, t.order_lines, t.shop_orders, t.products, t.shipping_addresses, t.city_provinces,
-        run_dir(spark, "clean_sources"),
-    )
+    cleaned: list[DataFrame] = []
+    replace_load(spark, state_dir(spark, "clean_sources", root), lambda path: cleaned.append(quality.clean_sources(
+        spark, t.order_lines, t.shop_orders, t.products, t.shipping_addresses, t.city_provinces, path)))
+    return cleaned[0]
+
+
+def cleaned_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table as the last run of :func:`clean_sources` over ``root`` left it."""
+    path = current_load(spark, state_dir(spark, "clean_sources", root))
+    if path is None:
+        raise FileNotFoundError(f"the tables in {root} have not been cleaned yet")
+    return spark.read.parquet(quality.CleanResult(path).path(name))
 
 
 def enforce_unique_users(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Runnable star-schema jobs: dimensions, the sales fact, their build and the
 questions answered from them.
 
-``build_star_schema`` stores the star in a fresh folder below the shared
-checkpoint folder. Questions over the star compute it in the same plan
+``build_star_schema`` stores the star below the shared checkpoint folder, where
+``current_star`` finds it. Questions over the star compute it in the same plan
 instead: every dimension's surrogate keys are checkpointed once while it is
 built, so the fact and the question read the same keys without storing the
 whole star first.
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shopwright.plans import marts, star
 from shopwright.plans.history import SnapshotHistory
-from shopwright.sources.sinks import latest_version, write_version
 from shopwright.session import run_dir, state_dir
+from shopwright.sources.sinks import current_load, latest_version, replace_load, write_version
 from shopwright.sources.tables import SourceTables
 
 STAR_TABLES = ("dim_date", "dim_customer_scd1", "dim_product_scd2", "dim_geography_scd2", "fact_sales")
@@ -93,8 +93,10 @@ def integrity_of(stored: StoredStar) -> DataFrame:
     )
 
 
-def _stored(spark: SparkSession, root: str) -> StoredStar:
-    return store_star(spark, root, run_dir(spark, "star"))
+def current_star(spark: SparkSession, root: str) -> StoredStar | None:
+    """The star that :func:`build_star_schema` last stored for the tables in ``root``."""
+    path = current_load(spark, state_dir(spark, "star", root))
+    return None if path is None else StoredStar(spark, path)
 
 
 @dataclass(frozen=True)
@@ -123,8 +125,8 @@ def _computed(spark: SparkSession, root: str) -> ComputedStar:
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Build and store the star; one row per stored table with its row count."""
-    stored = _stored(spark, root)
+    """Build and store the star in place of the last one; one row per stored table with its row count."""
+    stored = StoredStar(spark, replace_load(spark, state_dir(spark, "star", root), lambda path: store_star(spark, root, path)))
     counts = [
         stored.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("star_table"), "row_count"

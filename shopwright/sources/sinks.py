@@ -111,6 +111,12 @@ def _last_load(spark: SparkSession, base: str):
         return None
 
 
+def current_load(spark: SparkSession, base: str) -> str | None:
+    """The folder of the current load below ``base``, or None before the first one."""
+    last = _last_load(spark, base)
+    return None if last is None else last["path"]
+
+
 def standing_load(spark: SparkSession, base: str, inputs: str) -> str | None:
     """The folder of the current load, if it was made from just these inputs."""
     last = _last_load(spark, base)
