@@ -7,8 +7,10 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shopwright.jobs import integrity, quality
+from shopwright.plans.load import check_table
 from shopwright.sources.tables import LOAD_ORDER, SPECS
 
 
@@ -166,3 +168,21 @@ def test_reports_read_the_standing_load_until_an_input_changes(spark, sf, tmp_pa
     integrity.load_sources(spark, root)
     assert len(set(loads)) == 3
     assert Counter(map(str, first.collect())) == before
+
+
+def test_rows_with_a_key_of_their_own_are_checked_where_they_are(spark):
+    """Made-up orders: only the rows that share a key move between tasks; a missing user is found all the same."""
+    orders = spark.range(0, 30, 1, 3).select(
+        F.col("id").alias("order_id"), (F.col("id") % 4).alias("user_id"), F.lit(None).cast("timestamp_ntz").alias("ordered_at"),
+        F.lit(1).alias("total"), F.lit("new").alias("status"))
+    repeated = orders.where("order_id = 7")
+    users = spark.range(3).toDF("user_id")
+    rows = check_table(orders.union(repeated), SPECS["shop_orders"], {"shoppers": users}).select(
+        "order_id", "rules", F.spark_partition_id().alias("task")).collect()
+    assert Counter((r["order_id"], tuple(r["rules"])) for r in rows) == Counter(
+        [(k, ("foreign_key:user_id",) if k % 4 == 3 else ()) for k in range(30)] + [(7, ("foreign_key:user_id", "primary_key"))])
+    tasks = {}
+    for r in rows:
+        if r["order_id"] != 7:
+            tasks.setdefault(r["task"], set()).add(r["order_id"] // 10)
+    assert sorted(map(sorted, tasks.values())) == [[0], [1], [2]]
