@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.plans import analytics, approx, audits, carts, demand, marts, offers, patterns, publish, reports, staging
 from shopwright.session import shared_dir, state_dir
 from shopwright.sources.sinks import replace_load
-from shopwright.sources.tables import SourceTables
+from shopwright.sources.tables import SourceTables, spread
 
 
 def _sales(t: SourceTables) -> DataFrame:
-    return marts.sales_from_sources(t.shop_orders, t.order_lines)
+    return marts.sales_from_sources(t.shop_orders, spread(t.order_lines, "order_id"))
 
 
 def _products(t: SourceTables) -> DataFrame:

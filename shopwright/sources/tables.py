@@ -226,6 +226,16 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(rows: DataFrame, key: str, per_task: int = 1_000_000) -> DataFrame:
+    """Deal a large stored table out by ``key``, about ``per_task`` rows to a task; a smaller one stays as it is.
+
+    Short numeric rows compress so well that tasks sized by bytes hold very many of them, which
+    joins and aggregations then keep in memory unpacked.
+    """
+    tasks = -(-rows.count() // per_task)
+    return rows.repartition(tasks, key) if tasks > 1 else rows
+
+
 class SourceTables:
     """Lazy access to the source tables below one folder: ``tables.shop_orders``."""
 

@@ -34,3 +34,13 @@ def test_jdbc_round_trip_by_key_range(spark, sf):
     assert back.rdd.getNumPartitions() == 4
     assert back.schema == orders.schema
     assert back.exceptAll(orders).count() == 0 and orders.exceptAll(back).count() == 0
+
+
+def test_a_large_table_is_dealt_out_by_rows_and_a_small_one_stays(spark):
+    from shopwright.sources.tables import spread
+
+    rows = spark.range(0, 100, 1, 2)
+    dealt = spread(rows, "id", per_task=10)
+    assert dealt.rdd.getNumPartitions() == 10
+    assert sorted(r["id"] for r in dealt.collect()) == list(range(100))
+    assert spread(rows, "id", per_task=100).rdd.getNumPartitions() == 2
