@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.plans import deliveries, integrity, load, warehouse
-from shopwright.session import run_dir, state_dir
+from shopwright.session import run_dir, shared_dir, state_dir
 from shopwright.sources import catalog
 from shopwright.sources.sinks import input_state, replace_load, standing_load
 from shopwright.sources.tables import LOAD_ORDER, SourceTables
@@ -25,6 +25,7 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
     return integrity.foreign_key_violations(_audited(spark, root))
 
 

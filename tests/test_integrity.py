@@ -56,3 +56,16 @@ def test_partition_rewrite_replaces_only_its_month(spark, sf):
     assert again == {dt.date(2022, 3, 1): 5}
     stored = {r.month_start: r["count"] for r in spark.read.parquet(out).groupBy("month_start").count().collect()}
     assert stored == first | again
+
+
+def test_rows_without_a_parent_are_found_where_they_are(spark):
+    """Many parents, of which the child names a few: made-up rows stay in their three tasks, repeated ones too."""
+    from pyspark.sql import functions as F
+
+    from shopwright.operators.constraints import foreign_key_orphans
+
+    child = spark.range(0, 30, 1, 3).select("id", F.when(F.col("id") % 5 > 0, -(F.col("id") % 2)).alias("parent"))
+    parents = spark.range(0, 2_000_000).toDF("parent")
+    found = foreign_key_orphans(child, "c", "id", "parent", parents).select("row_id", "missing_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r["row_id"], r["missing_id"]) for r in found) == [(k, -1) for k in range(30) if k % 5 and k % 2]
+    assert {r["row_id"] // 10 == r["task"] for r in found} == {True}
