@@ -8,6 +8,7 @@ column defaults. The constraint operators read these specs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -226,14 +227,18 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(rows: DataFrame, key: str, per_task: int = 1_000_000) -> DataFrame:
-    """Deal a large stored table out by ``key``, about ``per_task`` rows to a task; a smaller one stays as it is.
+def spread(rows: DataFrame, *keys: str, per_task: int = 1_000_000, sized_by: Sequence[DataFrame] = ()) -> DataFrame:
+    """Deal many rows out by ``keys``, at most about ``per_task`` to a task; few rows stay as they are.
 
     Short numeric rows compress so well that tasks sized by bytes hold very many of them, which
-    joins and aggregations then keep in memory unpacked.
+    joins and aggregations then keep in memory unpacked. Rows that cost much to count are sized by
+    the stored tables they come from. There are never fewer tasks than a shuffle has by default,
+    as a join would deal the rows out once more.
     """
-    tasks = -(-rows.count() // per_task)
-    return rows.repartition(tasks, key) if tasks > 1 else rows
+    tasks = -(-sum(table.count() for table in sized_by or (rows,)) // per_task)
+    if tasks <= 1:
+        return rows
+    return rows.repartition(max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 class SourceTables:

@@ -44,3 +44,13 @@ def test_a_large_table_is_dealt_out_by_rows_and_a_small_one_stays(spark):
     assert dealt.rdd.getNumPartitions() == 10
     assert sorted(r["id"] for r in dealt.collect()) == list(range(100))
     assert spread(rows, "id", per_task=100).rdd.getNumPartitions() == 2
+
+
+def test_rows_dealt_out_for_a_join_are_not_dealt_out_again(spark):
+    """At least as many tasks as a shuffle has, or the join would deal out its larger side a second time."""
+    from shopwright.sources.tables import spread
+
+    joined = spread(spark.range(0, 100, 1, 2), "id", per_task=50).join(spark.range(50).hint("merge"), "id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert joined.count() == 50
