@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import is_blank, line_amount, money_sum, month_start, period_start
 from shopwright.plans.marts import MART_PRODUCTS_SQL, MART_SALES_SQL
+from shopwright.sources.tables import spread
 
 GRAINS = ("day", "month", "quarter", "year")
 
@@ -442,12 +443,14 @@ def reconcile_payments_by_method(order_payments: DataFrame, payments: DataFrame)
     """Orders and methods whose recorded amounts differ from the payment history, or that only one of them has.
 
     Both tables are stacked and summed in one aggregation, which also matches null methods with each other.
+    Nearly every payment is a group of its own, so each step deals the rows out by their number.
     """
-    recorded = _dedup_by(order_payments, "order_payment_id").select(
+    recorded = _dedup_by(spread(order_payments, "order_payment_id"), "order_payment_id").select(
         "order_id", "method_id", F.col("amount_paid").alias("recorded"))
-    history = _dedup_by(payments.select("payment_id", "order_id", "method_id", "amount"), "payment_id").select(
+    history = _dedup_by(spread(payments.select("payment_id", "order_id", "method_id", "amount"), "payment_id"), "payment_id").select(
         "order_id", "method_id", F.col("amount").alias("history"))
-    totals = recorded.unionByName(history, allowMissingColumns=True).groupBy("order_id", "method_id").agg(
+    stacked = spread(recorded.unionByName(history, allowMissingColumns=True), "order_id", "method_id", sized_by=(order_payments, payments))
+    totals = stacked.groupBy("order_id", "method_id").agg(
         money_sum("recorded").alias("recorded_total"), money_sum("history").alias("history_total"))
     return totals.where(~F.col("recorded_total").eqNullSafe(F.col("history_total")))
 

@@ -30,3 +30,18 @@ def test_concentration_has_no_shares_when_the_total_is_zero(spark):
 def test_carts_and_order_payments_load_after_their_parents():
     for number, name in enumerate(FULL_LOAD_ORDER):
         assert {fk.parent for fk in SPECS[name].foreign_keys} <= set(FULL_LOAD_ORDER[:number])
+
+
+def test_many_payments_stay_dealt_out_by_their_number(spark):
+    """Made-up payments, 1.2 million in both tables together, that few bytes hold: no task gets them all."""
+    from pyspark.sql import functions as F
+
+    from shopwright.plans.analytics import reconcile_payments_by_method
+
+    amount = F.lit(1).cast("decimal(10,2)")
+    columns = ("id AS order_id", "1L AS method_id")
+    recorded = spark.range(600_000).selectExpr("id AS order_payment_id", *columns).withColumn("amount_paid", amount)
+    paid = spark.range(1, 600_001).selectExpr("id AS payment_id", *columns).withColumn("amount", amount)
+    found = reconcile_payments_by_method(recorded, paid).select("order_id", F.spark_partition_id().alias("task"))
+    assert sorted(r["order_id"] for r in found.collect()) == [0, 600_000]
+    assert found.rdd.getNumPartitions() >= 8
