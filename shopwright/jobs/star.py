@@ -19,7 +19,7 @@ from shopwright.plans import marts, star
 from shopwright.plans.history import SnapshotHistory
 from shopwright.session import run_dir, state_dir
 from shopwright.sources.sinks import current_load, latest_version, replace_load, write_version
-from shopwright.sources.tables import SourceTables
+from shopwright.sources.tables import SourceTables, spread
 
 STAR_TABLES = ("dim_date", "dim_customer_scd1", "dim_product_scd2", "dim_geography_scd2", "fact_sales")
 
@@ -209,5 +209,5 @@ def reconcile_mart_and_star(spark: SparkSession, root: str) -> DataFrame:
 
 def product_price_drift(spark: SparkSession, root: str) -> DataFrame:
     t = SourceTables(spark, root)
-    priced = star.point_in_time_product_price(t.order_lines, t.shop_orders, star.dim_product_scd2(_product_rows(t)))
+    priced = star.point_in_time_product_price(spread(t.order_lines, "order_id"), t.shop_orders, star.dim_product_scd2(_product_rows(t)))
     return star.product_price_drift(priced, t.order_lines)

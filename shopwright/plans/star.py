@@ -17,6 +17,7 @@ from shopwright.functions.columns import (
 )
 from shopwright.operators.scd import literal_row, point_in_time, scd1_apply, scd2_merge
 from shopwright.plans.quality import repair_provinces
+from shopwright.sources.tables import spread
 
 # The current catalog and address tables act as one last snapshot on this date.
 CURRENT_SNAPSHOT_DATE = "2025-01-01"
@@ -604,6 +605,12 @@ FROM (VALUES ('dim_product_scd2'), ('dim_geography_scd2')) d(dimension)
 """
 
 
+def _distinct_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row of ``rows`` per line, dealt out for a join on line and order by the number of ``lines``."""
+    distinct = spread(rows, "line_id", sized_by=(lines,)).dropDuplicates(["line_id"])
+    return spread(distinct, "line_id", "order_id", sized_by=(lines,))
+
+
 def product_price_drift(priced_lines: DataFrame, lines: DataFrame) -> DataFrame:
     """Per product: sold lines with a list price, the totals of their line prices and
     of the list prices valid on their order dates, the difference, and that
@@ -613,10 +620,9 @@ def product_price_drift(priced_lines: DataFrame, lines: DataFrame) -> DataFrame:
     lines count once, and lines without a valid version or a price are left out.
     Totals are exact decimals, so the share is the same wherever it is computed.
     """
-    prices = lines.select("line_id", "order_id", "unit_price").dropDuplicates(["line_id"])
-    joined = priced_lines.where(F.col("product_key") != UNKNOWN_KEY).dropDuplicates(["line_id"]).join(
-        prices, ["line_id", "order_id"]
-    ).where(F.col("unit_price").isNotNull())
+    prices = _distinct_lines(lines.select("line_id", "order_id", "unit_price"), lines)
+    priced = priced_lines.where(F.col("product_key") != UNKNOWN_KEY).select("line_id", "order_id", "product_id", "version_price")
+    joined = _distinct_lines(priced, lines).join(prices, ["line_id", "order_id"]).where(F.col("unit_price").isNotNull())
     totals = joined.groupBy("product_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         money_sum("unit_price").alias("line_price_total"),

@@ -45,3 +45,15 @@ def test_many_payments_stay_dealt_out_by_their_number(spark):
     found = reconcile_payments_by_method(recorded, paid).select("order_id", F.spark_partition_id().alias("task"))
     assert sorted(r["order_id"] for r in found.collect()) == [0, 600_000]
     assert found.rdd.getNumPartitions() >= 8
+
+
+def test_many_sold_lines_stay_dealt_out_by_their_number(spark):
+    """Made-up lines of one product: their prices are joined in several tasks, and each repeated line counts once."""
+    from pyspark.sql import functions as F
+
+    from shopwright.plans.star import _distinct_lines
+
+    lines = spark.range(1_100_000).selectExpr("id % 1000000 AS line_id", "id % 1000000 AS order_id")
+    distinct = _distinct_lines(lines, lines)
+    assert distinct.rdd.getNumPartitions() >= 8
+    assert distinct.agg(F.count("line_id"), F.countDistinct("line_id")).first() == (1_000_000, 1_000_000)
