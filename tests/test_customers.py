@@ -105,3 +105,13 @@ def test_offers_predict_later_purchases(spark, sf):
     print(f"{len(users)} users, {hits} reached by offers, {plain} by the most popular products")
     assert set(offered) == set(past.index) & known
     assert hits >= 0.8 * plain > 0
+
+
+def test_offers_are_ranked_where_they_are_made(spark):
+    """Many made-up buyers: their short lists of wishes are dealt out once, the many offers never."""
+    purchases = spark.range(60_000).selectExpr("id AS user_id", "id % 30 AS product_id")
+    products = spark.range(60).selectExpr("id AS product_id", "id % 3 AS category_id")
+    found = offers.recommend_products(purchases, products, 10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert found.groupBy("user_id").count().where("count = 10").count() == 60_000
